@@ -139,16 +139,17 @@ def write_distance_audit(raw: DataFrame, out_dir: str, preview: int = 10) -> Dat
 
     Writes ``summary`` (one row), ``extremes`` (the two raw records) and the
     first ``preview`` routes by key of each problem list, each as Parquet
-    under ``out_dir``, and returns the summary read back.
+    under ``out_dir`` (which must not exist yet), and returns the summary read
+    back.
     """
     summary = distance_audit(raw)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    distance_extremes(raw).write.mode("overwrite").parquet(f"{out_dir}/extremes")
+    summary.write.mode("errorifexists").parquet(f"{out_dir}/summary")
+    distance_extremes(raw).write.mode("errorifexists").parquet(f"{out_dir}/extremes")
     sets = route_distance_sets(raw)
     sets.where(F.col("n_values") > 1).orderBy(*ROUTE).limit(preview).write.mode(
-        "overwrite").parquet(f"{out_dir}/routes_multiple_preview")
+        "errorifexists").parquet(f"{out_dir}/routes_multiple_preview")
     sets.where(F.col("has_missing")).orderBy(*ROUTE).limit(preview).write.mode(
-        "overwrite").parquet(f"{out_dir}/routes_missing_preview")
+        "errorifexists").parquet(f"{out_dir}/routes_missing_preview")
     return raw.sparkSession.read.parquet(f"{out_dir}/summary")
 
 

@@ -60,19 +60,27 @@ def impute_distance(flights: DataFrame, consensus: DataFrame | None = None) -> D
                          used.alias("used_distance")).where(F.col("used_distance").isNotNull())
 
 
-def delay_halved_pct_by_distance(flights: DataFrame, ratio: float = 0.5) -> DataFrame:
-    """Per 200-mile group of the repaired distance, the share of halved delays.
+def route_distance_counts(flights: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """One row per (route, reported distance) with its eligible and halved counts.
 
-    Eligible flights have both delays; a flight is halved when its arrival
-    delay is at most ``ratio`` times its departure delay.  Groups without an
-    eligible flight give no row.
+    Every flight with a route counts here, whatever its delays, because its
+    distance takes part in the route's agreement.
     """
     routed = _routed(flights, "distance", "arr_delay", "dep_delay")
     eligible = F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()
-    counts = routed.groupBy(*ROUTE, "distance").agg(
+    return routed.groupBy(*ROUTE, "distance").agg(
         F.count_if(eligible).alias("n_eligible"),
         F.count_if(eligible & is_halved("arr_delay", "dep_delay", ratio)).alias("n_halved"),
     )
+
+
+def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
+    """Finish the halved-delay report from per-(route, distance) counts.
+
+    The route's agreed distance comes from the same small table, each count
+    moves to the group of its repaired distance, and groups without an
+    eligible flight are left out.
+    """
     consensus = _consensus(counts.select(*ROUTE, "distance"))
     repaired = counts.join(consensus, ROUTE, "left").select(
         F.coalesce("route_distance", "distance").alias("used_distance"), "n_eligible", "n_halved"
@@ -85,6 +93,16 @@ def delay_halved_pct_by_distance(flights: DataFrame, ratio: float = 0.5) -> Data
     )
 
 
+def delay_halved_pct_by_distance(flights: DataFrame, ratio: float = 0.5) -> DataFrame:
+    """Per 200-mile group of the repaired distance, the share of halved delays.
+
+    Eligible flights have both delays; a flight is halved when its arrival
+    delay is at most ``ratio`` times its departure delay.  Groups without an
+    eligible flight give no row.
+    """
+    return halved_pct_from_route_distance_counts(route_distance_counts(flights, ratio))
+
+
 def route_distance_group(flights: DataFrame) -> DataFrame:
     """Each route's distance group, from the smallest distance it reports."""
     routed = _routed(flights, "distance").where(F.col("distance").isNotNull())

@@ -7,12 +7,30 @@ what it needs from there and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import audits, cancellations, distances, keys, penalty, quality, routes
+from contrail.operators import (
+    audits,
+    cancellations,
+    custom,
+    distances,
+    estimates,
+    keys,
+    models,
+    network,
+    penalty,
+    quality,
+    routes,
+    sampling,
+)
+from contrail.plans import bundle
+from contrail.session import work_dir
 from contrail.sources import airports as airport_source
 from contrail.sources import flights as flight_source
 from contrail.sources import lines as line_source
+from contrail.sources import reports as report_files
 
 
 def raw_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,3 +311,80 @@ def routes_missing_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.distance_audit(raw_flights(spark, tables_dir))
+
+
+# Estimates
+
+
+def approx_distinct_routes_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_routes_monthly(typed_flights(spark, tables_dir))
+
+
+def approx_dep_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_dep_delay_quantiles(typed_flights(spark, tables_dir))
+
+
+def approx_top_routes_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_top_routes_yearly(typed_flights(spark, tables_dir))
+
+
+# Route network
+
+
+def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.route_network_components(typed_flights(spark, tables_dir))
+
+
+def airport_rank_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.airport_rank_yearly(typed_flights(spark, tables_dir))
+
+
+def route_hops_from_busiest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.route_hops_from_busiest(typed_flights(spark, tables_dir))
+
+
+# Models
+
+
+def arr_delay_fit_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.arr_delay_fit_by_route(typed_flights(spark, tables_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(typed_flights(spark, tables_dir))
+
+
+def weekly_weather_cancellation_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.weekly_weather_cancellation_forecast(typed_flights(spark, tables_dir))
+
+
+# Caller-defined metrics and samples
+
+
+def custom_keyed_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return custom.mean_arrival_delay_by_carrier(typed_flights(spark, tables_dir))
+
+
+def sample_flights(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    return sampling.sample_flights(raw_flights(spark, tables_dir), n, seed)
+
+
+# Report files and the bundle
+
+
+def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{work_dir(spark, 'report_csv_roundtrip')}/{uuid.uuid4().hex}"
+    return report_files.report_csv_roundtrip(
+        daily_cancellations(spark, tables_dir), path,
+        "flight_date DATE, cancelled_pct DOUBLE", sort_by=["flight_date"],
+    )
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundle.report_bundle(raw_flights(spark, tables_dir), work_dir(spark, "report_bundle"))
+
+
+def report_bundle_alternate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundle.report_bundle_alternate_rules(
+        raw_flights(spark, tables_dir), work_dir(spark, "report_bundle_alternate_rules")
+    )

@@ -1,0 +1 @@
+"""Streaming ingest and continuously updated reports."""
