@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.sources.flights import TYPED_FLIGHTS_CTE
+
 # Reducers by name; any ``Column -> Column`` aggregate may be passed instead.
 REDUCERS: dict[str, Callable[[Column], Column]] = {
     "sum": F.sum,
@@ -33,3 +35,11 @@ def custom_keyed_metric(flights: DataFrame, key: Column, value: Column,
 def mean_arrival_delay_by_carrier(flights: DataFrame) -> DataFrame:
     """An example metric: mean arrival delay per carrier."""
     return custom_keyed_metric(flights, F.col("carrier"), F.col("arr_delay"), "avg")
+
+
+# Reference statement in DuckDB SQL over a ``flights`` view of raw records,
+# used by the tests to check ``mean_arrival_delay_by_carrier``.
+MEAN_ARRIVAL_DELAY_BY_CARRIER_SQL = (
+    f"WITH {TYPED_FLIGHTS_CTE} SELECT carrier AS key, avg(arr_delay) AS value FROM tf "
+    "WHERE carrier IS NOT NULL AND arr_delay IS NOT NULL GROUP BY 1"
+)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.routes import route_flights_monthly
 from contrail.session import ensure_checkpointing
+from contrail.sources.flights import TYPED_FLIGHTS_CTE
 
 # Damping factor of the random walk: the walker follows a route with this
 # probability and jumps to a random airport otherwise.
@@ -177,3 +178,18 @@ def route_hops_from_busiest(flights: DataFrame, max_rounds: int = 1000) -> DataF
         reached = _cut(reached, step)
         frontier = nxt
     return reached.select("year", "source", "iata", F.col("hops").cast("int").alias("hops"))
+
+
+# Reference statement in DuckDB SQL over a ``flights`` view of raw records,
+# used by the tests to check ``route_network_components``: every airport's
+# reachable set by a recursive query, and the smallest code in it.
+ROUTE_NETWORK_COMPONENTS_SQL = (
+    f"WITH RECURSIVE {TYPED_FLIGHTS_CTE}, "
+    "e AS (SELECT DISTINCT year, airport_a AS src, airport_b AS dst FROM tf "
+    "WHERE airport_a IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL "
+    "UNION SELECT DISTINCT year, airport_b, airport_a FROM tf "
+    "WHERE airport_a IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL), "
+    "reach(year, iata, other) AS (SELECT DISTINCT year, src, src FROM e "
+    "UNION SELECT r.year, r.iata, e.dst FROM reach r JOIN e ON r.year = e.year AND r.other = e.src) "
+    "SELECT year, iata, min(other) AS component FROM reach GROUP BY 1, 2"
+)

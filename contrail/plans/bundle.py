@@ -84,12 +84,16 @@ def _run(raw: DataFrame, out_dir: str, plan: list[Report], text: bool) -> DataFr
     counts = []
     for report in plan:
         observed = Observation(report.name)
-        df = report.build(typed).observe(observed, F.count(F.lit(1)).alias("n_rows"))
+        # Observed above the sort, so the sort's sampling pass is not counted.
+        df = report.build(typed).orderBy(*report.keys).observe(
+            observed, F.count(F.lit(1)).alias("n_rows")
+        )
         path = f"{run_dir}/{report.name}"
         if text:
-            reports.write_key_value_text(df, path, report.keys, report.value)
+            lines = reports.key_value_lines(df, report.keys, report.value)
+            lines.write.mode("errorifexists").text(path)
         else:
-            reports.write_report_csv(df, path, report.keys)
+            reports.write_report_csv(df, path)
         counts.append((report.name, int(observed.get["n_rows"]), path))
     published = spark.createDataFrame(
         [(run_id, name, n, path) for name, n, path in counts],
@@ -119,3 +123,28 @@ def latest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     manifest = spark.read.parquet(f"{out_dir}/{MANIFEST}")
     latest = manifest.agg(F.max("run_id").alias("run_id"))
     return manifest.join(latest, "run_id", "left_semi").select("report", "n_rows", "path")
+
+
+# Reference statements in DuckDB SQL over a ``flights`` view of raw records:
+# the row count of every report of each bundle.
+REPORT_BUNDLE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS n_rows"
+    for name, sql in [
+        ("cfpd", cancellations.CANCELLED_PCT_DAILY_SQL),
+        ("pwcpw", cancellations.WEATHER_CANCELLED_PCT_WEEKLY_SQL),
+        ("pddhpg", distances.DELAY_HALVED_PCT_BY_DISTANCE_SQL),
+        ("ppa", penalty.AIRPORT_PENALTY_WEEKLY_SQL),
+        ("fppm", routes.ROUTE_FLIGHTS_MONTHLY_SQL),
+    ]
+)
+
+REPORT_BUNDLE_ALTERNATE_RULES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS n_rows"
+    for name, sql in [
+        ("pcfpd", cancellations.CANCELLED_PCT_DAILY_SQL),
+        ("pwcpw", cancellations.WEATHER_CANCELLED_PCT_WEEKLY_STRICT_SQL),
+        ("pddhpg", distances.DELAY_HALVED_PCT_BY_ROUTE_GROUP_SQL),
+        ("ppa", penalty.AIRPORT_PENALTY_WEEKLY_WITH_UNOBSERVED_SQL),
+        ("fppm", routes.ROUTE_FLIGHTS_MONTHLY_SQL),
+    ]
+)
