@@ -4,14 +4,14 @@ The halved-delay share per distance group depends on every flight of a route
 (one conflicting distance changes the route's repair), so it cannot be
 computed year by year.  Instead of joining every flight back to its route,
 the reports aggregate flights to one row per (route, reported distance)
-first; the route-level agreement is computed from that small table and
-joined back to it.  The only exchange that sees every flight carries a
-partial aggregate, and the join runs on tables sized by the route network.
+first; the route-level agreement is a window over that small table.  The
+only exchange that sees every flight carries a partial aggregate, and the
+flights are scanned once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import distance_group, is_halved, percent, route_ends
@@ -74,6 +74,18 @@ def route_distance_counts(flights: DataFrame, ratio: float = 0.5) -> DataFrame:
     )
 
 
+def _agreed_over_route(lo: str, hi: str) -> F.Column:
+    """The route's agreed distance from per-row minimum and maximum columns.
+
+    A window over the route spans the route's rows of a small pre-aggregated
+    table (one per reported distance or per month), so the agreement needs no
+    second scan of the flights and no join back.
+    """
+    route = Window.partitionBy(*ROUTE)
+    low, high = F.min(lo).over(route), F.max(hi).over(route)
+    return F.when((low == high) & (low >= 0), low)
+
+
 def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
     """Finish the halved-delay report from per-(route, distance) counts.
 
@@ -81,9 +93,11 @@ def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
     moves to the group of its repaired distance, and groups without an
     eligible flight are left out.
     """
-    consensus = _consensus(counts.select(*ROUTE, "distance"))
-    repaired = counts.join(consensus, ROUTE, "left").select(
-        F.coalesce("route_distance", "distance").alias("used_distance"), "n_eligible", "n_halved"
+    repaired = counts.select(
+        F.coalesce(_agreed_over_route("distance", "distance"), F.col("distance")).alias(
+            "used_distance"
+        ),
+        "n_eligible", "n_halved",
     )
     grouped = repaired.where(F.col("used_distance").isNotNull()).groupBy(
         distance_group("used_distance").alias("distance_group")
@@ -153,9 +167,9 @@ def route_month_profile(flights: DataFrame) -> DataFrame:
     """Per route and month: flights, cancellations, agreed distance, halved share.
 
     One aggregate per (route, year, month) also carries each month's smallest
-    and largest distance; the route's agreement is derived from those rows
-    (months with a null year or month included), so flights are scanned and
-    shuffled once and the join runs between two small tables.
+    and largest distance; the route's agreement is a window over the route's
+    months (months with a null year or month included), so flights are
+    scanned and shuffled once and nothing is joined.
     """
     routed = _routed(flights, "year", "month", "distance", "cancelled", "arr_delay", "dep_delay")
     eligible = F.col("arr_delay").isNotNull() & F.col("dep_delay").isNotNull()
@@ -167,12 +181,9 @@ def route_month_profile(flights: DataFrame) -> DataFrame:
         F.min("distance").alias("lo"),
         F.max("distance").alias("hi"),
     )
-    agreed = monthly.groupBy(*ROUTE).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    consensus = agreed.where((F.col("lo") == F.col("hi")) & (F.col("lo") >= 0)).select(
-        *ROUTE, F.col("lo").alias("route_distance")
-    )
-    months = monthly.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    return months.join(consensus, ROUTE, "left").select(
+    profiled = monthly.withColumn("route_distance", _agreed_over_route("lo", "hi"))
+    months = profiled.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    return months.select(
         *ROUTE, "year", "month", "n_flights", "n_cancelled", "route_distance",
         percent("n_halved", "n_eligible").alias("halved_pct"),
     )

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 DATA = "data"
@@ -21,9 +23,10 @@ DATA = "data"
 class BatchLog:
     """Per-batch outputs under ``root`` with a commit table beside them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows, then record the attempt as committed."""
@@ -38,14 +41,25 @@ class BatchLog:
         return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def read(self) -> DataFrame:
-        """All committed rows, one attempt per batch, with their ``batch`` number."""
+        """All committed rows, one attempt per batch, with their ``batch`` number.
+
+        Before the first commit the log is empty: it then gives no rows, with
+        the schema it was opened with.
+        """
+        try:
+            committed = self._committed()
+        except AnalysisException:
+            if self.schema is None:
+                raise
+            empty = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+            return self.spark.createDataFrame([], empty)
         data = (
             self.spark.read.option("basePath", f"{self.root}/{DATA}")
             .parquet(f"{self.root}/{DATA}")
             .withColumn("batch", F.col("batch").cast("long"))
             .withColumn("attempt", F.col("attempt").cast("string"))
         )
-        return data.join(self._committed(), ["batch", "attempt"], "left_semi").drop("attempt")
+        return data.join(committed, ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, keys: list[str]) -> DataFrame:
         """For an update-mode log: each key's row from the latest batch that changed it."""

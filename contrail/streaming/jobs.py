@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import work_dir
 from contrail.streaming import reports as streams
-from contrail.streaming.batchlog import BatchLog
 
 
 def _state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -27,14 +26,14 @@ def flights_stream_ingest(spark: SparkSession, tables_dir: str,
                           file_glob: str = "flights.parquet") -> DataFrame:
     out = _state_dir(spark, "flights_stream_ingest", f"{tables_dir}/{file_glob}")
     streams.ingest_flight_stream(streams.read_flight_stream(spark, tables_dir, file_glob), out)
-    return BatchLog(spark, f"{out}/flights").read().drop("batch")
+    return streams.ingest_logs(spark, out)[0].read().drop("batch")
 
 
 def flights_stream_quarantine(spark: SparkSession, tables_dir: str,
                               file_glob: str = "flights.parquet") -> DataFrame:
     out = _state_dir(spark, "flights_stream_ingest", f"{tables_dir}/{file_glob}")
     streams.ingest_flight_stream(streams.read_flight_stream(spark, tables_dir, file_glob), out)
-    return BatchLog(spark, f"{out}/quarantine").read().drop("batch")
+    return streams.ingest_logs(spark, out)[1].read().drop("batch")
 
 
 def flight_lines_stream_parse(spark: SparkSession, tables_dir: str,

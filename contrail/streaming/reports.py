@@ -39,10 +39,14 @@ LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 
 def read_flight_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        files_per_batch: int = 1) -> DataFrame:
-    """Raw flight records arriving as Parquet files in ``folder``, oldest files first."""
+    """Raw flight records arriving as Parquet files under ``folder``, oldest files first.
+
+    Files are found in subfolders too, so a drop may be a folder of part files.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
@@ -54,6 +58,7 @@ def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
@@ -83,8 +88,7 @@ def ingest_flight_stream(raw: DataFrame, out_dir: str) -> None:
     ``quarantine``.
     """
     spark = raw.sparkSession
-    typed_log = BatchLog(spark, f"{out_dir}/flights")
-    quarantine_log = BatchLog(spark, f"{out_dir}/quarantine")
+    typed_log, quarantine_log = ingest_logs(spark, out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         typed = batch.select(
@@ -104,6 +108,14 @@ def ingest_flight_stream(raw: DataFrame, out_dir: str) -> None:
     _run(raw, f"{out_dir}/_checkpoint", sink, mode="append")
 
 
+def ingest_logs(spark: SparkSession, out_dir: str) -> tuple[BatchLog, BatchLog]:
+    """The typed-flights and quarantine logs of an ingest stream."""
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    typed = BatchLog(spark, f"{out_dir}/flights", type_flights(empty).schema)
+    bad = empty.select(*RAW_COLUMNS, F.lit("bad_date").alias("reason"))
+    return typed, BatchLog(spark, f"{out_dir}/quarantine", bad.schema)
+
+
 def parse_line_stream(lines: DataFrame, out_dir: str) -> None:
     """Parse arriving raw lines into typed flight rows in the Parquet table ``out_dir/rows``.
 
@@ -145,15 +157,19 @@ STREAM_REPORTS = {
 
 def update_report_stream(raw: DataFrame, report: str, out_dir: str) -> None:
     """Keep one report's running aggregate up to date from arriving raw records."""
-    spec = STREAM_REPORTS[report]
-    log = BatchLog(raw.sparkSession, f"{out_dir}/changes")
-    _run(spec.build(type_flights(raw)), f"{out_dir}/_checkpoint", log.write)
+    _run(STREAM_REPORTS[report].build(type_flights(raw)), f"{out_dir}/_checkpoint",
+         _report_log(raw.sparkSession, report, out_dir).write)
+
+
+def _report_log(spark: SparkSession, report: str, out_dir: str) -> BatchLog:
+    empty = type_flights(spark.createDataFrame([], RAW_SCHEMA))
+    return BatchLog(spark, f"{out_dir}/changes", STREAM_REPORTS[report].build(empty).schema)
 
 
 def current_report(spark: SparkSession, report: str, out_dir: str) -> DataFrame:
     """The report as of the last processed micro-batch."""
     spec = STREAM_REPORTS[report]
-    latest = BatchLog(spark, f"{out_dir}/changes").latest(spec.keys)
+    latest = _report_log(spark, report, out_dir).latest(spec.keys)
     if report == "route_distance_counts":
         return halved_pct_from_route_distance_counts(latest)
     return latest
