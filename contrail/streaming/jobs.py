@@ -17,9 +17,13 @@ from contrail.session import work_dir
 from contrail.streaming import reports as streams
 
 
+# Layout version of the state and output folders; a new layout starts afresh.
+STATE_VERSION = "v2"
+
+
 def _state_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{tag}")
+    return work_dir(spark, f"streams/{STATE_VERSION}/{job}/{tag}")
 
 
 def flights_stream_ingest(spark: SparkSession, tables_dir: str,
