@@ -16,17 +16,6 @@ from contrail.sources.flights import TYPED_FLIGHTS_CTE
 WEATHER_CODE = "B"
 
 
-def with_route(df: DataFrame) -> DataFrame:
-    """Add ``airport_a <= airport_b``, the undirected route; null unless both codes exist."""
-    a, b = route_ends("origin", "dest")
-    return df.withColumn("airport_a", a).withColumn("airport_b", b)
-
-
-def with_week(df: DataFrame) -> DataFrame:
-    """Add ``week_start``: the flight date minus ``day_of_week - 1`` days."""
-    return df.withColumn("week_start", week_start("flight_date", "day_of_week"))
-
-
 def flight_derived_keys(flights: DataFrame) -> DataFrame:
     """Every flight with the keys and flags the reports group by.
 

@@ -87,24 +87,29 @@ def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> Data
     return labels.select("year", "iata", "component")
 
 
-def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8,
+def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9,
                         max_rounds: int = 1000, rounds_per_check: int = 10,
                         broadcast_max_nodes: int = BROADCAST_MAX_NODES) -> DataFrame:
     """Flight-weighted random-walk rank of every airport in each year's network.
 
-    Power iteration of ``r(i) = (1 - d) / N + d * sum_j r(j) * w(j, i) / W(j)``
-    over the directed edge table, all years at once.  Every airport has a
-    route, so no rank mass leaks.  The walk starts from each airport's share
-    of the year's route weight (the undamped walk's stationary distribution
-    on an undirected graph), which is already close.
-
-    A round is one broadcast join of the current ranks onto the edges and one
-    grouped sum, which also carries the teleport term, so each round costs
-    one shuffle.  The ranks are broadcast only after counting them: with
-    more than ``broadcast_max_nodes`` (year, airport) rows the join is left to
-    Spark's planner.  Every ``rounds_per_check`` rounds the ranks are
-    checkpointed and compared with the previous checkpoint; iteration stops
-    when the largest relative change falls below ``tolerance``.
+    Solves ``r = (1 - d) / N + d * P^T r`` with ``P`` the flight-weighted
+    transition matrix of each year's undirected route graph, all years at
+    once.  Every airport has a route, so no rank mass leaks.
+
+    The walk on an undirected graph is reversible, so ``P`` has real
+    eigenvalues in [-1, 1] and ``I - d P^T`` has its spectrum in
+    [1 - d, 1 + d].  Chebyshev iteration uses those bounds to converge about
+    three times faster than plain power iteration (error factor about 0.56
+    per round instead of 0.85) while still needing only one matrix-vector
+    product per round: a broadcast join of the current direction onto the
+    edges and one grouped sum, which also carries the per-airport state, so
+    a round costs one shuffle.  The start is each airport's share of the
+    year's route weight.  The per-airport rows are broadcast only after
+    counting them: beyond ``broadcast_max_nodes`` the join is left to Spark's
+    planner.  The state is checkpointed every round; every
+    ``rounds_per_check`` rounds it is compared with the state of that many
+    rounds before, and iteration stops when the largest relative change
+    falls below ``tolerance``.
     """
     ensure_checkpointing(flights.sparkSession)
     edges = yearly_edges(flights)
@@ -119,32 +124,59 @@ def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance:
     start = out_weight.join(strength, "year").select(
         "year", F.col("src").alias("iata"),
         (F.lit(1.0 - damping) / F.col("n")).alias("jump"),
-        (F.col("total_w") / F.col("year_w")).alias("rank_score"),
+        (F.col("total_w") / F.col("year_w")).alias("x"),
     ).checkpoint(eager=True)
     small = start.count() <= broadcast_max_nodes
-    jumps = start.select("year", F.col("iata").alias("dst"), F.col("jump").alias("share"))
-    ranks = start.select("year", "iata", "rank_score")
-    settled = ranks
-    for step in range(1, max_rounds + 1):
-        current = ranks.withColumnRenamed("iata", "src")
+
+    def flow(state: DataFrame, column: str) -> DataFrame:
+        """State rows plus ``f = (d P^T v)`` for the vector in ``column``, one shuffle."""
+        current = state.select("year", F.col("iata").alias("src"), F.col(column).alias("v"))
         current = F.broadcast(current) if small else current
-        flow = arcs.join(current, ["year", "src"]).select(
-            "year", "dst", (F.col("rank_score") * F.col("p")).alias("share")
+        pushed = arcs.join(current, ["year", "src"]).select(
+            "year", F.col("dst").alias("iata"), (F.col("v") * F.col("p")).alias("f")
         )
-        ranks = flow.unionByName(jumps).groupBy("year", F.col("dst").alias("iata")).agg(
-            F.sum("share").alias("rank_score")
+        carried = state.withColumn("f", F.lit(0.0))
+        for c in carried.columns:
+            if c not in pushed.columns:
+                pushed = pushed.withColumn(c, F.lit(None).cast("double"))
+        both = carried.unionByName(pushed.select(*carried.columns))
+        keep = [F.max(c).alias(c) for c in carried.columns if c not in ("year", "iata", "f")]
+        return both.groupBy("year", "iata").agg(*keep, F.sum("f").alias("f"))
+
+    # Spectrum bounds of I - d P^T and the Chebyshev constants.
+    theta, delta = 1.0, damping
+    sigma = theta / delta
+    # Residual of the start: r = b - (x - d P^T x), first direction r / theta.
+    state = flow(start, "x").select(
+        "year", "iata", "jump", "x", (F.col("jump") - F.col("x") + F.col("f")).alias("r")
+    )
+    state = state.withColumn("dir", F.col("r") / F.lit(theta)).checkpoint(eager=True)
+    rho = 1.0 / sigma
+    settled = state
+    for step in range(1, max_rounds + 1):
+        moved = flow(state, "dir")
+        rho_next = 1.0 / (2.0 * sigma - rho)
+        x = F.col("x") + F.col("dir")
+        r = F.col("r") - (F.col("dir") - F.col("f"))
+        state = moved.select(
+            "year", "iata", "jump", x.alias("x"), r.alias("r"),
+            (F.lit(rho_next * rho) * F.col("dir") + F.lit(2.0 * rho_next / delta) * r).alias("dir"),
         )
+        rho = rho_next
+        # A round reads the state twice (as the broadcast direction and as
+        # the carried rows), so lineage is cut every round to keep the plan
+        # from doubling.
+        state = state.checkpoint(eager=True)
         if step % rounds_per_check:
             continue
-        # Every few rounds: cut lineage and compare with the last cut.
-        ranks = ranks.checkpoint(eager=True)
-        change = ranks.join(settled.withColumnRenamed("rank_score", "before"), ["year", "iata"]).agg(
-            F.max(F.abs(F.col("rank_score") - F.col("before")) / F.col("rank_score")).alias("c")
+        change = state.join(settled.select("year", "iata", F.col("x").alias("before")),
+                            ["year", "iata"]).agg(
+            F.max(F.abs(F.col("x") - F.col("before")) / F.col("x")).alias("c")
         ).first()["c"]
-        settled = ranks
+        settled = state
         if change is None or change < tolerance:
             break
-    return ranks.select("year", "iata", "rank_score")
+    return state.select("year", "iata", F.col("x").alias("rank_score"))
 
 
 def route_hops_from_busiest(flights: DataFrame, max_rounds: int = 1000) -> DataFrame:
