@@ -97,3 +97,16 @@ def test_reports_run_without_python_and_scan_once(spark, odd_dir):
     assert weekly.count("FileScan parquet") == 1
     daily = _plan(cancellations.cancelled_pct_daily(typed))
     assert "ReadSchema: struct<year:string,month:string,day_of_month:string,cancelled:string>" in daily
+
+
+def test_ingest_writes_typed_table_and_quarantine(spark, odd_dir, scratch):
+    from contrail.plans.ingest import ingest_flights
+
+    raw = jobs.raw_flights(spark, odd_dir)
+    counts = ingest_flights(raw, f"{scratch}/ingest")
+    typed = spark.read.parquet(f"{scratch}/ingest/flights")
+    assert oracle.spark_rows(typed) == oracle.spark_rows(jobs.load_flights(spark, odd_dir))
+    bad = spark.read.parquet(f"{scratch}/ingest/quarantine")
+    assert bad.columns == RAW_COLUMNS + ["reason"]
+    assert counts["flights"] + counts["quarantine"] == raw.count()
+    assert counts["quarantine"] > 0
