@@ -97,7 +97,7 @@ def mix(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> Da
         .withColumn("drawn", (F.col("size") > 0) & (F.col("open_words") > 0))
         .select("row", "doc_id", "source", "size", "source_size", "target", "whole", "open_words", "rank", "bin", "drawn")
     )
-    chosen = _sample(placed)
+    chosen = _sample(placed.filter("drawn"))
     copies = F.col("whole") + F.coalesce(F.col("extra"), F.lit(0))
     return placed.join(chosen, "row", "left").select(
         "doc_id",
@@ -109,43 +109,61 @@ def mix(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> Da
     )
 
 
-def _sample(placed: DataFrame) -> DataFrame:
-    """Rows taken once more: the lowest ranks that fit, then the one document nearest to the rest."""
-    drawn = placed.filter("drawn")
-    bins = drawn.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("open_words").alias("open_words"))
+def _sample(drawn: DataFrame) -> DataFrame:
+    """Rows taken once more, by rank.
+
+    A long document at the cut can leave many words open, so the ranks behind it
+    are tried once more with the documents that still fit, and at last the one
+    document nearest to the rest is added if that brings the source nearer.
+    """
+    first, rest = _fill(drawn)
+    left = drawn.join(first, "row", "left_anti").drop("open_words")
+    left = materialize(left.join(rest, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-left")
+    second, rest = _fill(left.filter("size <= open_words"))
+    nearest = (
+        left.drop("open_words")
+        .join(second, "row", "left_anti")
+        .join(rest, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("off", F.abs(F.col("size") - F.col("open_words")))
+        .filter("off < open_words")
+        .groupBy("source")
+        .agg(F.min(F.struct("off", "rank", "row")).alias("pick"))
+        .select("pick.row")
+    )
+    return first.unionAll(second).unionAll(nearest).withColumn("extra", F.lit(1))
+
+
+def _fill(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lowest ranks whose sizes add up to at most open_words per source, and what stays open.
+
+    Sums per bin of ranks find the bin with the cut; only its rows are sorted.
+    """
     upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut = materialize(
-        bins.withColumn("upto", F.sum("words").over(upto))
-        .filter("upto > open_words")
-        .groupBy(F.col("source").alias("of"))
-        .agg(F.min("bin").alias("cut"), F.min_by(F.col("upto") - F.col("words"), "bin").alias("before")),
+    bins = (
+        drawn.groupBy("source", "bin")
+        .agg(F.sum("size").alias("words"), F.first("open_words").alias("open_words"))
+        .withColumn("upto", F.sum("words").over(upto))
+    )
+    over = F.col("upto") > F.col("open_words")
+    cuts = materialize(
+        bins.groupBy(F.col("source").alias("of")).agg(
+            F.coalesce(F.min(F.when(over, F.col("bin"))), F.max("bin") + 1).alias("cut"),
+            F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0)).alias("before"),
+            F.first("open_words").alias("all_words"),
+        ),
         "mix-cuts",
     )
-    around = drawn.join(cut, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    around = drawn.join(cuts, F.col("source").eqNullSafe(F.col("of")))
     by_rank = Window.partitionBy("source").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_cut = (
+    at_cut = materialize(
         around.filter("bin = cut")
         .withColumn("upto", F.col("before") + F.sum("size").over(by_rank))
-        .withColumn("fits", F.col("upto") <= F.col("open_words"))
-    )
-    left = materialize(
-        at_cut.groupBy(F.col("source").alias("of")).agg(
-            F.first(F.col("open_words") - F.col("before")).alias("room"),
-            F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0)).alias("used"),
-            F.max(F.when(F.col("fits"), F.struct("rank", "row"))).alias("last"),
-        ),
-        "mix-rest",
+        .filter("upto <= open_words")
+        .select("of", "row", "upto"),
+        "mix-at-cut",
     )
-    rest = F.col("room") - F.col("used")
-    after = (F.col("bin") > F.col("cut")) | (
-        (F.col("bin") == F.col("cut")) & (F.col("last").isNull() | (F.struct("rank", "row") > F.col("last")))
-    )
-    nearest = (
-        around.join(left, F.col("source").eqNullSafe(F.col("of")))
-        .filter(after & (F.abs(F.col("size") - rest) < rest))
-        .groupBy("source")
-        .agg(F.min(F.struct(F.abs(F.col("size") - rest), "rank", "row")).alias("pick"))
-        .select("pick.row")
+    used = at_cut.groupBy(F.col("of").alias("at")).agg(F.max("upto").alias("used"))
+    rest = cuts.join(used, F.col("of").eqNullSafe(F.col("at")), "left").select(
+        "of", (F.col("all_words") - F.coalesce("used", "before")).alias("open_words")
     )
-    below = around.filter("bin < cut").select("row")
-    return below.unionAll(at_cut.filter("fits").select("row")).unionAll(nearest).withColumn("extra", F.lit(1))
+    return around.filter("bin < cut").select("row").unionAll(at_cut.select("row")), rest
