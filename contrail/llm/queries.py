@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, rules, search, secrets
+from contrail.llm import mixing, packing, rules, search, secrets
 from contrail.llm.text import read_table, word_count
 
 
@@ -29,3 +31,11 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best partners of every 20th vector among all vectors."""
     return search.top_k(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of 1024 tokens; the vocabulary lies in the folder named by TOKENIZER_DIR."""
+    pieces = packing.pack(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
