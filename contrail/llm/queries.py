@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, packing, rules, search, secrets
+from contrail.llm import mixing, packing, quality, rules, search, secrets, surrogates, toxicity
 from contrail.llm.text import read_table, word_count
 
 
@@ -39,3 +39,19 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data; the key is the folder's own, so runs over it agree."""
+    replaced = surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key="documents")
+    return replaced.select("doc_id", "text", F.size("kinds").alias("n_replaced"), "kinds")
