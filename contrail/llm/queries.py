@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, packing, quality, rules, search, secrets, surrogates, toxicity
+from contrail.llm import mixing, near_duplicates, packing, quality, rules, search, secrets, surrogates, toxicity
 from contrail.llm.text import read_table, word_count
 
 
@@ -52,6 +52,12 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with surrogates for its personal data; the key is the folder's own, so runs over it agree."""
+    """Every document with surrogates for its personal data; with one fixed key, so reruns agree."""
     replaced = surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key="documents")
     return replaced.select("doc_id", "text", F.size("kinds").alias("n_replaced"), "kinds")
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    found = near_duplicates.similarity_classes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
