@@ -63,13 +63,17 @@ def pareto_rank(key: Column, inclusion_odds: Column) -> Column:
     return rank / (1 + rank)
 
 
+def _row_key(seed: int) -> Column:
+    return F.xxhash64("doc_id", "text", "source", F.lit(seed))
+
+
 def mix(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
     """Number of copies of every document that brings each source near its target.
 
     ``docs`` needs doc_id, text and source; ``preference`` is a positive column
     over them that multiplies a document's inclusion odds (default: all alike).
-    Returns doc_id, size, source_size, target, copies and taken (= copies * size),
-    one row per input row.  Reruns agree.  A null or empty text has size 0 and is
+    Returns doc_id, key (a hash of the row), size, source_size, target, copies and
+    taken (= copies * size), one row per input row.  Reruns agree.  A null or empty text has size 0 and is
     never sampled; a null source is a source of its own; repeated rows are
     separate documents; other columns are ignored.
     """
@@ -79,7 +83,7 @@ def mix(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> Da
             "source",
             word_count(F.col("text")).alias("size"),
             F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).alias("preference"),
-            F.xxhash64("doc_id", "text", F.lit(seed)).alias("key"),
+            _row_key(seed).alias("key"),
         ).withColumn("row", F.monotonically_increasing_id()),
         "mix-sizes",
     )
@@ -95,12 +99,13 @@ def mix(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> Da
         .withColumn("rank", pareto_rank(F.col("key"), F.col("preference") * share / (1 - share)))
         .withColumn("bin", F.floor(F.col("rank") * RANK_BINS))
         .withColumn("drawn", (F.col("size") > 0) & (F.col("open_words") > 0))
-        .select("row", "doc_id", "source", "size", "source_size", "target", "whole", "open_words", "rank", "bin", "drawn")
+        .select("row", "doc_id", "key", "source", "size", "source_size", "target", "whole", "open_words", "rank", "bin", "drawn")
     )
     chosen = _sample(placed.filter("drawn"))
     copies = F.col("whole") + F.coalesce(F.col("extra"), F.lit(0))
     return placed.join(chosen, "row", "left").select(
         "doc_id",
+        "key",
         "size",
         "source_size",
         "target",
@@ -167,3 +172,15 @@ def _fill(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
         "of", (F.col("all_words") - F.coalesce("used", "before")).alias("open_words")
     )
     return around.filter("bin < cut").select("row").unionAll(at_cut.select("row")), rest
+
+
+def mixed_documents(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
+    """``docs`` with all its columns, each row as often as ``mix`` takes it.
+
+    Rows with equal doc_id, text and source stand for each other.
+    """
+    wanted = mix(docs, preference, seed).groupBy(F.col("key").alias("wanted_key")).agg(F.sum("copies").alias("copies")).filter("copies > 0")
+    same_row = Window.partitionBy("wanted_key").orderBy(F.lit(0))
+    found = docs.select(F.struct(*docs.columns).alias("document"), _row_key(seed).alias("row_key")).join(wanted, F.col("row_key") == F.col("wanted_key"))
+    once = found.withColumn("nth", F.row_number().over(same_row)).filter("nth = 1")
+    return once.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")

@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
@@ -206,3 +206,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         (F.col("class").isNull() | (F.col("first.row_key") == F.col("row_key"))).alias("keep"),
         "row_key",
     )
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, but only one document of each class of near duplicates."""
+    kept = similarity_classes(docs).filter("keep").select(F.col("row_key").alias("kept_key")).distinct()
+    same_row = Window.partitionBy("kept_key").orderBy(F.lit(0))
+    found = docs.select(F.struct(*docs.columns).alias("document"), _row_key().alias("row_key")).join(kept, F.col("row_key") == F.col("kept_key"))
+    return found.withColumn("nth", F.row_number().over(same_row)).filter("nth = 1").select("document.*")

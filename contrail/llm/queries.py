@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, near_duplicates, packing, quality, rules, search, secrets, surrogates, toxicity
+from contrail.llm import mixing, near_duplicates, packing, quality, repeats, rules, search, secrets, surrogates, toxicity
 from contrail.llm.text import read_table, word_count
 
 
+def prefer_longer() -> Column:
+    """Texts of fewer than 200 words are less likely to be repeated in a mix."""
+    return F.greatest(F.least(word_count(F.col("text")), F.lit(200)), F.lit(20)) / 200
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copies of each document in a mix of all sources; texts under 200 words are less likely to be repeated."""
-    longer = F.greatest(F.least(word_count(F.col("text")), F.lit(200)), F.lit(20)) / 200
-    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), preference=longer)
+    """How much of each document a mix of all sources takes."""
+    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), prefer_longer())
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
@@ -61,3 +65,9 @@ def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     found = near_duplicates.similarity_classes(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without its repeated strings of 100 bytes, as counts and a hash."""
+    kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
