@@ -25,7 +25,7 @@ ANCHOR_BYTES = 16
 #: Strings of the minimum length hold this many possible anchors; the one with the smallest hash is theirs.
 CHOICES = MIN_BYTES - ANCHOR_BYTES + 1
 #: Pieces of one anchor that are compared at once, and bytes gathered before a transform is built.
-BLOCK_PIECES, SHARD_BYTES = 1 << 14, 1 << 21
+BLOCK_PIECES, SHARD_BYTES = 1 << 14, 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -97,8 +97,8 @@ def common_prefixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarra
         ordered = rank[order]
         rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
         rank, width = (rank << np.uint64(32)) | np.roll(rank, -width), 2 * width
-    transform = text[order - 1]
-    places = np.argsort(transform, kind="stable")  # the k-th suffix continues the one at places[k] backwards
+    transform = text[order - 1].astype(np.int16)
+    places = np.argsort(transform, kind="stable").astype(np.int32)  # the k-th suffix continues the one at places[k] backwards
     ordered = transform[places]
     fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
     waiting = np.flatnonzero(~fresh)
@@ -145,28 +145,25 @@ def _same(other: DataFrame) -> Column:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Strings to remove, from pieces sorted by group; groups are joined until they fill a transform."""
 
-    def flush(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True)
+    def flush(rows: pd.DataFrame) -> pd.DataFrame:
         documents = rows[["id", "tag"]].drop_duplicates().sort_values(["id", "tag"], na_position="first", ignore_index=True)
         number = rows[["id", "tag"]].merge(documents.reset_index(), how="left", on=["id", "tag"])["index"].to_numpy()
         document, first, last = later_strings(list(rows["content"]), number, rows["start"].to_numpy())
         return documents.iloc[document].assign(start=first, end=last + MIN_BYTES)
 
-    waiting, size = [], 0
+    names, rest = ["anchor", "low", "high"], None
     for batch in batches:
-        group = batch[["anchor", "low", "high"]]
-        last = (group != group.iloc[-1]).any(axis=1).to_numpy().nonzero()[0]
-        cut = last[-1] + 1 if len(last) else 0
-        if waiting and size > SHARD_BYTES:
-            same = (group.iloc[0] == waiting[-1][["anchor", "low", "high"]].iloc[-1]).all()
-            if not same or cut:
-                head = batch.iloc[:cut] if same else batch.iloc[:0]
-                yield flush([*waiting, head])
-                batch, waiting, size = batch.iloc[len(head) :], [], 0
-        waiting.append(batch)
-        size += batch["content"].str.len().sum()
-    if waiting:
-        yield flush(waiting)
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        keys = rows[names].to_numpy()
+        heads = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        if len(heads):  # the last group may go on in the next batch
+            shard = np.cumsum(rows["content"].str.len())[heads - 1] // SHARD_BYTES
+            cuts = [0, *heads[:-1][np.diff(shard) > 0], heads[-1]]
+            yield from (flush(rows.iloc[low:high]) for low, high in zip(cuts, cuts[1:], strict=False))
+            rows = rows.iloc[heads[-1] :]
+        rest = rows
+    if rest is not None:
+        yield flush(rest)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -191,12 +188,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, tag, text in zip(batch["id"], batch["tag"], batch["text"], strict=True):
+            found = []
+            for row, text in enumerate(batch["text"]):
                 anchor, content, start, length = pieces(text.encode("utf-8", "replace"))
                 new = ~own_repeats(content)
-                yield pd.DataFrame(
-                    {"anchor": anchor[new].view(np.int64), "content": content[new].view(np.int64), "id": doc_id, "tag": tag, "start": start[new], "length": length[new]}
-                )
+                found.append((anchor[new].view(np.int64), content[new].view(np.int64), start[new], length[new], np.full(new.sum(), row)))
+            *columns, rows = (np.concatenate(parts) for parts in zip(*found, strict=True))
+            documents = batch[["id", "tag"]].iloc[rows].reset_index(drop=True)
+            yield documents.assign(**dict(zip(("anchor", "content", "start", "length"), columns, strict=True)))
 
     shared = keyed.select("text").mapInPandas(anchors, "anchor long").groupBy("anchor").count().filter("count > 1").select("anchor")
     flat = keyed.select("doc.*", "text")
@@ -213,10 +212,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = (
         firsts.join(kinds, "anchor")
         .groupBy("first.id", "first.tag")
-        .agg(F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "length", "kinds")).alias("pieces"))
+        .agg(*(F.collect_list(column).alias(name) for name, column in (("anchor", "anchor"), ("start", "first.start"), ("length", "length"), ("kinds", "kinds"))))
     )
     block = F.pmod(F.xxhash64("id", "tag"), F.ceil(F.col("kinds") / BLOCK_PIECES))
-    cut = _cut_pieces(keyed.join(wanted, _same(wanted)).select("doc.*", "text", "pieces"))
+    cut = _cut_pieces(keyed.join(wanted, _same(wanted)).select("doc.*", "text", "anchor", "start", "length", "kinds"))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("kinds") / BLOCK_PIECES) - 1))
     spread = (
         cut.withColumn("block", block)
@@ -228,8 +227,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .sortWithinPartitions("anchor", "low", "high")
         .mapInPandas(_compare, "id long, tag long, start long, end long")
     )
-    spans = whole.unionAll(compared).groupBy("id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return keyed.join(spans, _same(spans), "left").select("doc.id", "text", "spans").mapInPandas(
+    spans = whole.unionAll(compared).groupBy("id", "tag").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return keyed.join(spans, _same(spans), "left").select("doc.id", "text", "starts", "ends").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
@@ -239,10 +238,13 @@ def _cut_pieces(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, tag, text, wanted in zip(batch["id"], batch["tag"], batch["text"], batch["pieces"], strict=True):
-                data, rows = text.encode("utf-8", "replace"), pd.DataFrame(list(wanted))
-                content = [data[a : a + n] for a, n in zip(rows["start"], rows["length"], strict=True)]
-                yield rows[["anchor", "start", "kinds"]].assign(id=doc_id, tag=tag, content=content)
+            contents = []
+            for text, starts, lengths in zip(batch["text"], batch["start"], batch["length"], strict=True):
+                data = text.encode("utf-8", "replace")
+                contents += [data[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)]
+            wanted = {name: np.concatenate(batch[name].to_list()) for name in ("anchor", "start", "kinds")}
+            documents = batch[["id", "tag"]].iloc[np.repeat(np.arange(len(batch)), batch["start"].str.len())].reset_index(drop=True)
+            yield documents.assign(**wanted, content=contents)
 
     return texts.mapInPandas(cut, "anchor long, start long, kinds long, id long, tag long, content binary")
 
@@ -251,16 +253,16 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts without their spans and without pieces that repeat within them."""
     for batch in batches:
         rows = []
-        for text, spans in zip(batch["text"], batch["spans"], strict=True):
+        for text, starts, ends in zip(batch["text"], batch["starts"], batch["ends"], strict=True):
             data = text.encode("utf-8", "replace")
             _, content, start, length = pieces(data)
             again = own_repeats(content)
             edges = np.zeros(len(data) + 1, np.int64)
             np.add.at(edges, start[again], 1)
             np.add.at(edges, (start + length)[again], -1)
-            for span in spans if spans is not None else ():
-                edges[span["start"]] += 1
-                edges[span["end"]] -= 1
+            if starts is not None:
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, ends, -1)
             gone = np.cumsum(edges)[:-1] > 0
             runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
