@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import distance_group, is_halved, percent, route_ends
+from contrail.session import materialize
 from contrail.sources.flights import TYPED_FLIGHTS_CTE
 
 ROUTE = ["airport_a", "airport_b"]
@@ -54,6 +55,7 @@ def impute_distance(flights: DataFrame, consensus: DataFrame | None = None) -> D
     """
     routed = _routed(flights, "distance", "arr_delay", "dep_delay")
     consensus = consensus if consensus is not None else route_consensus_distance(flights)
+    consensus = materialize(consensus, "route-distances")
     joined = routed.join(consensus, ROUTE, "left")
     used = F.coalesce(F.col("route_distance"), F.col("distance"))
     return joined.select(*ROUTE, "distance", "arr_delay", "dep_delay",

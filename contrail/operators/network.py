@@ -14,6 +14,8 @@ plans stay small and a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,6 @@ from contrail.sources.flights import TYPED_FLIGHTS_CTE
 DAMPING = 0.85
 # Rounds between lineage cuts.
 CHECKPOINT_EVERY = 5
-# Largest number of (year, airport) rows broadcast to every task; beyond it
-# the joins are left to Spark's planner.
-BROADCAST_MAX_NODES = 2_000_000
 
 
 def yearly_edges(flights: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df
 
 
-def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def route_network_components(flights: DataFrame) -> DataFrame:
     """Each airport's connected group per year, named by its smallest airport code.
 
     Min-label propagation: every round each airport takes the smallest label
@@ -70,7 +69,7 @@ def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> Data
     edges = yearly_edges(flights).checkpoint(eager=True)
     arcs = directed_edges(edges).select("year", "src", "dst")
     labels = _nodes(edges).withColumn("component", F.col("iata")).checkpoint(eager=True)
-    for step in range(1, max_rounds + 1):
+    while True:
         offered = arcs.join(labels.withColumnRenamed("iata", "src"), ["year", "src"]).select(
             "year", F.col("dst").alias("iata"), "component"
         )
@@ -88,8 +87,7 @@ def route_network_components(flights: DataFrame, max_rounds: int = 1000) -> Data
 
 
 def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9,
-                        max_rounds: int = 1000, rounds_per_check: int = 10,
-                        broadcast_max_nodes: int = BROADCAST_MAX_NODES) -> DataFrame:
+                        max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
     """Flight-weighted random-walk rank of every airport in each year's network.
 
     Solves ``r = (1 - d) / N + d * P^T r`` with ``P`` the flight-weighted
@@ -101,15 +99,14 @@ def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance:
     [1 - d, 1 + d].  Chebyshev iteration uses those bounds to converge about
     three times faster than plain power iteration (error factor about 0.56
     per round instead of 0.85) while still needing only one matrix-vector
-    product per round: a broadcast join of the current direction onto the
+    product per round: a join of the current direction onto the
     edges and one grouped sum, which also carries the per-airport state, so
     a round costs one shuffle.  The start is each airport's share of the
-    year's route weight.  The per-airport rows are broadcast only after
-    counting them: beyond ``broadcast_max_nodes`` the join is left to Spark's
-    planner.  The state is checkpointed every round; every
+    year's route weight.  The state is checkpointed every round; every
     ``rounds_per_check`` rounds it is compared with the state of that many
     rounds before, and iteration stops when the largest relative change
-    falls below ``tolerance``.
+    falls below ``tolerance``.  Without that within ``max_rounds`` rounds the
+    job fails, rather than return an unfinished rank.
     """
     ensure_checkpointing(flights.sparkSession)
     edges = yearly_edges(flights)
@@ -126,12 +123,10 @@ def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance:
         (F.lit(1.0 - damping) / F.col("n")).alias("jump"),
         (F.col("total_w") / F.col("year_w")).alias("x"),
     ).checkpoint(eager=True)
-    small = start.count() <= broadcast_max_nodes
 
     def flow(state: DataFrame, column: str) -> DataFrame:
         """State rows plus ``f = (d P^T v)`` for the vector in ``column``, one shuffle."""
         current = state.select("year", F.col("iata").alias("src"), F.col(column).alias("v"))
-        current = F.broadcast(current) if small else current
         pushed = arcs.join(current, ["year", "src"]).select(
             "year", F.col("dst").alias("iata"), (F.col("v") * F.col("p")).alias("f")
         )
@@ -176,10 +171,12 @@ def airport_rank_yearly(flights: DataFrame, damping: float = DAMPING, tolerance:
         settled = state
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"the rank did not settle within {max_rounds} rounds")
     return state.select("year", "iata", F.col("x").alias("rank_score"))
 
 
-def route_hops_from_busiest(flights: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def route_hops_from_busiest(flights: DataFrame) -> DataFrame:
     """Fewest route legs from each year's busiest airport to every airport it reaches.
 
     The source is the airport with the largest summed route weight (ties to
@@ -198,7 +195,7 @@ def route_hops_from_busiest(flights: DataFrame, max_rounds: int = 1000) -> DataF
     reached = sources.select("year", "source", F.col("source").alias("iata"), F.lit(0).alias("hops"))
     reached = reached.checkpoint(eager=True)
     frontier = reached
-    for step in range(1, max_rounds + 1):
+    for step in itertools.count(1):
         nxt = frontier.withColumnRenamed("iata", "src").join(arcs, ["year", "source", "src"]).select(
             "year", "source", F.col("dst").alias("iata")
         ).distinct()

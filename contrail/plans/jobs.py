@@ -25,8 +25,8 @@ from contrail.operators import (
     routes,
     sampling,
 )
-from contrail.plans import bundle
-from contrail.session import work_dir
+from contrail.plans import bundle, ingest
+from contrail.session import fresh_dir, work_dir
 from contrail.sources import airports as airport_source
 from contrail.sources import flights as flight_source
 from contrail.sources import lines as line_source
@@ -66,7 +66,8 @@ def weekly_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flight_source.load_flights(raw_flights(spark, tables_dir))
+    """The typed flights table, written with its quarantine and read back."""
+    return ingest.ingest_flights(raw_flights(spark, tables_dir), fresh_dir(spark, "ingest"))[0]
 
 
 def load_flights_year_range(spark: SparkSession, tables_dir: str, first_year: int = 1994,
@@ -99,7 +100,8 @@ def validate_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_flights(raw_flights(spark, tables_dir))
+    """The quarantine written beside the typed flights table."""
+    return ingest.ingest_flights(raw_flights(spark, tables_dir), fresh_dir(spark, "ingest"))[1]
 
 
 def duplicate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +196,10 @@ def route_flights_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_flights_monthly_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routes.route_flights_monthly_text(monthly_routes(spark, tables_dir))
+    """The monthly route counts as a text folder, read back."""
+    path = fresh_dir(spark, "route_flights_monthly_text")
+    report_files.write_key_value_text(monthly_routes(spark, tables_dir), path, ["airport_a", "airport_b", "year", "month"], "n_flights")
+    return spark.read.text(path).toDF("line")
 
 
 def distinct_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,7 +315,8 @@ def routes_missing_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.distance_audit(raw_flights(spark, tables_dir))
+    """The audit's summary; the extreme rows and the first problem routes are written beside it."""
+    return audits.write_distance_audit(raw_flights(spark, tables_dir), fresh_dir(spark, "distance_audit"))
 
 
 # Estimates

@@ -37,12 +37,17 @@ def ensure_checkpointing(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/contrail/rdd")
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of the job ``name``, not yet created."""
+    return f"{work_dir(spark, name)}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
 
     Later plans start from the files, so nothing upstream runs twice, a lost
     executor costs nothing, and the planner knows the table's real size.
     """
-    path = f"{work_dir(df.sparkSession, name)}/{uuid.uuid4().hex}"
+    path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

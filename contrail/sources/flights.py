@@ -138,7 +138,9 @@ def select_file_years(raw: DataFrame, first_year: int = FIRST_YEAR,
                       last_year: int = LAST_YEAR) -> DataFrame:
     """Raw rows whose file (not flight) year lies in ``[first_year, last_year]``."""
     file_year = F.substring("source_file", 1, 4).try_cast("int")
-    return raw.where(file_year.between(first_year, last_year))
+    # the plain range on the name lets the Parquet scan skip data
+    named = (F.col("source_file") >= str(first_year)) & (F.col("source_file") < str(last_year + 1))
+    return raw.where(named & file_year.between(first_year, last_year))
 
 
 # ---------------------------------------------------------------------------

@@ -48,8 +48,8 @@ class BatchLog:
         """
         try:
             committed = self._committed()
-        except AnalysisException:
-            if self.schema is None:
+        except AnalysisException as error:
+            if self.schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             empty = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
             return self.spark.createDataFrame([], empty)

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest and the five reports.
 
 Flight files arrive in a folder; a file stream source picks them up in
-arrival order, a few files per micro-batch.  Each stream keeps its progress
+arrival order, many files per micro-batch.  Each stream keeps its progress
 and its aggregation state in a checkpoint folder, so a stopped job resumes
 where it stopped without losing or double-counting rows.
 
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions import civil_date
 from contrail.operators.cancellations import cancelled_pct_daily, weather_cancelled_pct_weekly
@@ -37,31 +38,36 @@ from contrail.streaming.batchlog import BatchLog
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_no BIGINT, line STRING"
 
 
-def read_flight_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       files_per_batch: int = 1) -> DataFrame:
-    """Raw flight records arriving as Parquet files under ``folder``, oldest files first.
+# Most files of a micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def _read_stream(spark: SparkSession, schema: T.StructType | str, table: str,
+                 files_per_batch: int) -> DataFrame:
+    """Rows of the table at ``table``: one Parquet file or a folder, oldest files first.
 
     Files are found in subfolders too, so a drop may be a folder of part files.
+    A stream can't start from the path of a single file, but it can from a
+    pattern that only this path matches.
     """
     return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", file_glob)
+        spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{table[:-1]}[{table[-1]}]")
     )
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+def read_flight_stream(spark: SparkSession, table: str,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw flight records arriving as Parquet files in ``table``."""
+    return _read_stream(spark, RAW_SCHEMA, table, files_per_batch)
+
+
+def read_line_stream(spark: SparkSession, table: str,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw CSV lines (``line_id, file_name, line_no, line``) arriving as Parquet files."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return _read_stream(spark, LINE_SCHEMA, table, files_per_batch)
 
 
 def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
@@ -81,39 +87,36 @@ def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], No
 
 
 def ingest_flight_stream(raw: DataFrame, out_dir: str) -> None:
-    """Type arriving raw records once and append them to ``flights``; set bad dates aside.
+    """Type arriving raw records once and append them to the log under ``out_dir``.
 
-    Each micro-batch is typed once and cached; valid rows go to the typed
-    table and rows with an impossible date, raw and with their reason, to
-    ``quarantine``.
+    Every row is written once: typed, and with its raw fields beside them only
+    if its date is impossible.
     """
-    spark = raw.sparkSession
-    typed_log, quarantine_log = ingest_logs(spark, out_dir)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        typed = batch.select(
-            *typed_columns(), "source_file", F.struct(*RAW_COLUMNS).alias("raw")
-        ).withColumn("flight_date", civil_date("year", "month", "day_of_month")).persist()
-        try:
-            typed_log.write(typed.where(F.col("flight_date").isNotNull()).drop("raw"), batch_id)
-            quarantine_log.write(
-                typed.where(F.col("flight_date").isNull()).select(
-                    "raw.*", F.lit("bad_date").alias("reason")
-                ),
-                batch_id,
-            )
-        finally:
-            typed.unpersist()
-
-    _run(raw, f"{out_dir}/_checkpoint", sink, mode="append")
-
-
-def ingest_logs(spark: SparkSession, out_dir: str) -> tuple[BatchLog, BatchLog]:
-    """The typed-flights and quarantine logs of an ingest stream."""
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    typed = BatchLog(spark, f"{out_dir}/flights", type_flights(empty).schema)
-    bad = empty.select(*RAW_COLUMNS, F.lit("bad_date").alias("reason"))
-    return typed, BatchLog(spark, f"{out_dir}/quarantine", bad.schema)
+    log = _ingest_log(raw.sparkSession, out_dir)
+    _run(raw, f"{out_dir}/_checkpoint", lambda batch, number: log.write(_typed_or_raw(batch), number),
+         mode="append")
+
+
+def _typed_or_raw(raw: DataFrame) -> DataFrame:
+    typed = raw.select(*typed_columns(), "source_file", F.struct(*RAW_COLUMNS).alias("raw"))
+    dated = typed.withColumn("flight_date", civil_date("year", "month", "day_of_month"))
+    return dated.withColumn("raw", F.when(F.col("flight_date").isNull(), F.col("raw")))
+
+
+def _ingest_log(spark: SparkSession, out_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{out_dir}/rows", _typed_or_raw(spark.createDataFrame([], RAW_SCHEMA)).schema)
+
+
+def ingested_flights(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed flights that an ingest stream has taken in."""
+    rows = _ingest_log(spark, out_dir).read()
+    return rows.where(F.col("flight_date").isNotNull()).select(*RAW_COLUMNS, "flight_date")
+
+
+def quarantined_flights(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Raw rows that an ingest stream has set aside, with the reason."""
+    rows = _ingest_log(spark, out_dir).read()
+    return rows.where(F.col("flight_date").isNull()).select("raw.*", F.lit("bad_date").alias("reason"))
 
 
 def parse_line_stream(lines: DataFrame, out_dir: str) -> None:

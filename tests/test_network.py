@@ -79,3 +79,21 @@ def test_rank(spark, small_dir, graphs):
         assert abs(sum(got[(year, n)] for n in nodes) - 1.0) < 1e-6
         for n in nodes:
             assert abs(got[(year, n)] - r[index[n]]) <= 1e-6 * r[index[n]]
+
+
+def _line_of_airports(spark, n):
+    """Made-up flights between neighbours on one long line."""
+    return spark.createDataFrame([(f"A{k:03d}", f"A{k + 1:03d}", 2001, 1) for k in range(n - 1)],
+                                 "origin string, dest string, year int, month int")
+
+
+def test_a_long_chain_is_followed_to_its_end(spark):
+    chain = _line_of_airports(spark, 24)
+    assert {r.component for r in network.route_network_components(chain).collect()} == {"A000"}
+    hops = {r.iata: r.hops for r in network.route_hops_from_busiest(chain).collect()}
+    assert hops == {f"A{k:03d}": abs(k - 1) for k in range(24)}
+
+
+def test_an_unfinished_rank_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        network.airport_rank_yearly(_line_of_airports(spark, 24), max_rounds=2)

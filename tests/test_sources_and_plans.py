@@ -7,7 +7,7 @@ import os
 from collections import Counter
 
 import oracle
-from contrail.operators import cancellations, penalty, sampling
+from contrail.operators import audits, cancellations, penalty, sampling
 from contrail.plans import bundle, jobs
 from contrail.sources import flights, reports
 from contrail.sources.flights import FIELD_NAMES, RAW_COLUMNS
@@ -37,7 +37,9 @@ def test_year_range_selects_by_file(spark, odd_dir):
     some = jobs.load_flights_year_range(spark, odd_dir, 2000, 2001)
     files = {r.source_file for r in some.select("source_file").distinct().collect()}
     assert files == {"2000.csv.bz2", "2001.csv.bz2"}
-    assert some.where("year = 1999").count() >= 0
+    plan = _plan(some.sparkSession.read.parquet(f"{odd_dir}/flights.parquet").transform(
+        lambda raw: flights.select_file_years(raw, 2000, 2001)))
+    assert "GreaterThanOrEqual(source_file,2000)" in plan and "LessThan(source_file,2002)" in plan
 
 
 def test_sample_is_exact_size_without_replacement_and_repeatable(spark, odd_dir):
@@ -103,10 +105,21 @@ def test_ingest_writes_typed_table_and_quarantine(spark, odd_dir, scratch):
     from contrail.plans.ingest import ingest_flights
 
     raw = jobs.raw_flights(spark, odd_dir)
-    counts = ingest_flights(raw, f"{scratch}/ingest")
-    typed = spark.read.parquet(f"{scratch}/ingest/flights")
-    assert oracle.spark_rows(typed) == oracle.spark_rows(jobs.load_flights(spark, odd_dir))
-    bad = spark.read.parquet(f"{scratch}/ingest/quarantine")
+    typed, bad = ingest_flights(raw, f"{scratch}/ingest")
+    assert typed.count() == raw.count() - flights.impossible_date_rows(raw).count()
     assert bad.columns == RAW_COLUMNS + ["reason"]
-    assert counts["flights"] + counts["quarantine"] == raw.count()
-    assert counts["quarantine"] > 0
+    assert {r.reason for r in bad.collect()} == {"bad_date", "missing_airport", "bad_number"}
+
+
+def test_audit_delivers_extremes_and_problem_routes(spark, odd_dir, scratch):
+    audits.write_distance_audit(jobs.raw_flights(spark, odd_dir), f"{scratch}/audit")
+    assert {r.extreme for r in spark.read.parquet(f"{scratch}/audit/extremes").collect()} == {"max", "min"}
+    for name, job in (("routes_multiple", jobs.routes_multiple_distances), ("routes_missing", jobs.routes_missing_distance)):
+        first = sorted((r.airport_a, r.airport_b) for r in job(spark, odd_dir).collect())[:10]
+        found = spark.read.parquet(f"{scratch}/audit/{name}_preview").collect()
+        assert sorted((r.airport_a, r.airport_b) for r in found) == first
+
+
+def test_route_distances_are_moved_to_the_flights(spark, odd_dir):
+    plan = _plan(jobs.impute_distance(spark, odd_dir))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

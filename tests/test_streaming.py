@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import oracle
+import pytest
 from contrail.plans import jobs
 from contrail.streaming import jobs as stream_jobs
+from contrail.streaming.batchlog import BatchLog
 
 STREAMS = [
     ("cancelled_pct_daily_stream", "cancelled_pct_daily"),
@@ -25,31 +27,44 @@ def _drop_files(spark, odd_dir, folder, years):
 
 
 def test_streams_resume_and_match_batch(spark, odd_dir, scratch):
-    arrivals = f"{scratch}/arrivals"
-    _drop_files(spark, odd_dir, arrivals, range(1994, 2001))
-    glob = "*.parquet"
+    tables = f"{scratch}/arriving"
+    _drop_files(spark, odd_dir, f"{tables}/flights.parquet", range(1994, 2001))
     for stream, _ in STREAMS:
-        getattr(stream_jobs, stream)(spark, arrivals, glob)
+        getattr(stream_jobs, stream)(spark, tables, f"{scratch}/{stream}")
     # More files arrive (late December rows of earlier years among them); the
     # rerun resumes from its checkpoint and must not count anything twice.
-    _drop_files(spark, odd_dir, arrivals, range(2001, 2009))
-    whole = jobs.raw_flights(spark, odd_dir)
-    whole.write.parquet(f"{scratch}/all_as_tables/flights.parquet")
+    _drop_files(spark, odd_dir, f"{tables}/flights.parquet", range(2001, 2009))
+    jobs.raw_flights(spark, odd_dir).write.parquet(f"{scratch}/whole/flights.parquet")
     for stream, batch in STREAMS:
-        got = oracle.spark_rows(getattr(stream_jobs, stream)(spark, arrivals, glob))
-        want = oracle.spark_rows(getattr(jobs, batch)(spark, f"{scratch}/all_as_tables"))
+        got = oracle.spark_rows(getattr(stream_jobs, stream)(spark, tables, f"{scratch}/{stream}"))
+        want = oracle.spark_rows(getattr(jobs, batch)(spark, f"{scratch}/whole"))
         assert got == want, stream
 
 
-def test_quarantine_stream_sets_aside_bad_dates(spark, odd_dir, scratch):
-    _drop_files(spark, odd_dir, f"{scratch}/arrivals", range(1994, 2009))
-    bad = stream_jobs.flights_stream_quarantine(spark, f"{scratch}/arrivals", "*.parquet")
-    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_date"}
-    typed = stream_jobs.flights_stream_ingest(spark, f"{scratch}/arrivals", "*.parquet")
+def test_a_stop_between_writing_and_recording_loses_and_doubles_nothing(spark, odd_dir, scratch, monkeypatch):
+    write = BatchLog.write
+
+    def stopped(log, rows, number):
+        rows.write.parquet(f"{log.root}/data/batch={number}/attempt=unfinished")
+        raise OSError("stopped before the batch was recorded")
+
+    monkeypatch.setattr(BatchLog, "write", stopped)
+    with pytest.raises(Exception, match="stopped before"):
+        stream_jobs.flights_stream_ingest(spark, odd_dir, f"{scratch}/state")
+    monkeypatch.setattr(BatchLog, "write", write)
+    got = oracle.spark_rows(stream_jobs.flights_stream_ingest(spark, odd_dir, f"{scratch}/state"))
+    assert got == oracle.spark_rows(jobs.load_flights(spark, odd_dir))
+
+
+def test_quarantine_stream_sets_aside_bad_dates(spark, odd_dir):
+    bad = stream_jobs.flights_stream_quarantine(spark, odd_dir)
+    assert {r.reason for r in bad.select("reason").distinct().collect()} == {"bad_date"}
+    typed = stream_jobs.flights_stream_ingest(spark, odd_dir)
     assert bad.count() + typed.count() == jobs.raw_flights(spark, odd_dir).count()
 
 
-def test_line_stream_matches_batch(spark, odd_dir):
-    got = oracle.spark_rows(stream_jobs.flight_lines_stream_parse(spark, odd_dir))
+def test_line_stream_matches_batch_for_a_file_and_a_folder(spark, odd_dir, scratch):
     want = oracle.spark_rows(jobs.parse_flight_lines(spark, odd_dir))
-    assert got == want
+    jobs.flight_lines(spark, odd_dir).repartition(3).write.parquet(f"{scratch}/flight_lines.parquet")
+    for tables in (odd_dir, scratch):
+        assert oracle.spark_rows(stream_jobs.flight_lines_stream_parse(spark, tables)) == want
