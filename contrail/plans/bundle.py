@@ -1,26 +1,22 @@
 """The report bundle: five reports over one typed read of the flight files.
 
-The raw records are typed once and written as a Parquet table of the eleven
-columns the reports use; the five reports then read that table, so the text
-is parsed once however many reports run, and each report reads only its
-columns.  Each run writes into its own folder and publishes itself by
-appending one manifest row per report after all five are written.  A run
-that stops part-way is never published, nothing is deleted, and readers take
-the latest published run, so there is always exactly one current copy of
-each report.
+The raw records are typed once and written as a Parquet table of the columns the
+reports use; the reports then read that table.  Each report has one folder under
+the bundle's own.  A folder counts once Spark has marked it as finished, so a run
+that follows a stopped one writes only what is missing, and there is never more
+than one copy of a report.
 """
 
 from __future__ import annotations
 
-import datetime
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import cancellations, distances, penalty, routes
+from contrail.session import is_written
 from contrail.sources import reports
 from contrail.sources.flights import type_flights
 
@@ -62,53 +58,35 @@ ALTERNATE_REPORTS = [
            "n_flights"),
 ]
 
-MANIFEST = "_manifest"
-
-
-def _run_id() -> str:
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def stage_typed_input(raw: DataFrame, path: str) -> DataFrame:
-    """Type the raw records once and write the report columns to ``path``; read them back."""
-    type_flights(raw).select(*REPORT_INPUT_COLUMNS).write.mode("errorifexists").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+TYPED_INPUT = "_typed_input"
 
 
 def _run(raw: DataFrame, out_dir: str, plan: list[Report], text: bool) -> DataFrame:
     spark = raw.sparkSession
-    run_id = _run_id()
-    run_dir = f"{out_dir}/{run_id}"
-    typed = stage_typed_input(raw, f"{run_dir}/_typed_input")
-    counts = []
-    for report in plan:
-        observed = Observation(report.name)
-        # Observed above the sort, so the sort's sampling pass is not counted.
-        df = report.build(typed).orderBy(*report.keys).observe(
-            observed, F.count(F.lit(1)).alias("n_rows")
-        )
-        path = f"{run_dir}/{report.name}"
+    missing = [report for report in plan if not is_written(spark, f"{out_dir}/{report.name}")]
+    typed_path = f"{out_dir}/{TYPED_INPUT}"
+    if missing and not is_written(spark, typed_path):
+        # Files of a stopped write stay hidden until its job commits, so adding is safe.
+        type_flights(raw).select(*REPORT_INPUT_COLUMNS).write.mode("append").parquet(typed_path)
+    for report in missing:
+        rows = report.build(spark.read.parquet(typed_path))
+        path = f"{out_dir}/{report.name}"
         if text:
-            lines = reports.key_value_lines(df, report.keys, report.value)
-            lines.write.mode("errorifexists").text(path)
+            reports.write_key_value_text(rows, path, report.keys, report.value, mode="append")
         else:
-            reports.write_report_csv(df, path)
-        counts.append((report.name, int(observed.get["n_rows"]), path))
-    published = spark.createDataFrame(
-        [(run_id, name, n, path) for name, n, path in counts],
-        "run_id string, report string, n_rows bigint, path string",
-    ).withColumn("published_at", F.current_timestamp())
-    published.coalesce(1).write.mode("append").parquet(f"{out_dir}/{MANIFEST}")
-    return spark.createDataFrame([(name, n) for name, n, _ in counts],
-                                 "report string, n_rows bigint")
+            reports.write_report_csv(rows, path, report.keys, mode="append")
+    return spark.createDataFrame(
+        [(report.name, spark.read.text(f"{out_dir}/{report.name}").count()) for report in plan],
+        "report string, n_rows bigint",
+    )
 
 
 def report_bundle(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Run the five reports over one typed read; write headerless CSV folders.
+    """Run the five reports over one typed read; write headerless CSV folders sorted by key.
 
-    Returns ``report, n_rows`` for the published run.  Any failure raises and
-    leaves the run unpublished.
+    Returns ``report, n_rows``.  Any failure raises; the next run with the same
+    ``out_dir`` completes the bundle.  ``out_dir`` belongs to one input: reports
+    that are already there are not computed again.
     """
     return _run(raw, out_dir, REPORTS, text=False)
 
@@ -118,11 +96,23 @@ def report_bundle_alternate_rules(raw: DataFrame, out_dir: str) -> DataFrame:
     return _run(raw, out_dir, ALTERNATE_REPORTS, text=True)
 
 
-def latest_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The manifest rows of the latest published run: ``report, n_rows, path``."""
-    manifest = spark.read.parquet(f"{out_dir}/{MANIFEST}")
-    latest = manifest.agg(F.max("run_id").alias("run_id"))
-    return manifest.join(latest, "run_id", "left_semi").select("report", "n_rows", "path")
+def report_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines of a complete CSV bundle, numbered in file order, with their key and value."""
+    lines = None
+    for report in REPORTS:
+        found = spark.read.text(f"{out_dir}/{report.name}").select(
+            F.lit(report.name).alias("report"), F.col("value").alias("line"),
+            F.struct("_metadata.file_name", "_metadata.file_block_start",
+                     F.monotonically_increasing_id().alias("at")).alias("place"),
+        )
+        lines = found if lines is None else lines.unionAll(found)
+    in_order = Window.partitionBy("report").orderBy("place")
+    last_comma = r"^(.*),([^,]*)$"
+    return lines.select(
+        "report", F.row_number().over(in_order).cast("long").alias("line_no"), "line",
+        F.regexp_extract("line", last_comma, 1).alias("line_key"),
+        F.regexp_extract("line", last_comma, 2).cast("double").alias("line_value"),
+    )
 
 
 # Reference statements in DuckDB SQL over a ``flights`` view of raw records:

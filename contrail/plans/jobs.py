@@ -7,9 +7,8 @@ what it needs from there and returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import (
     audits,
@@ -379,18 +378,32 @@ def sample_flights(spark: SparkSession, tables_dir: str, n: int = 5, seed: int =
 
 
 def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = f"{work_dir(spark, 'report_csv_roundtrip')}/{uuid.uuid4().hex}"
+    path = fresh_dir(spark, "report_csv_roundtrip")
     return report_files.report_csv_roundtrip(
         daily_cancellations(spark, tables_dir), path,
         "flight_date DATE, cancelled_pct DOUBLE", sort_by=["flight_date"],
     )
 
 
+def _bundle_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The bundle's folder for the flights table as it is: it changes with the table's files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(f"{tables_dir}/flights.parquet").select(file.alias("file")).distinct()
+    version = files.agg(F.hex(F.xxhash64(F.sort_array(F.collect_list("file"))))).first()[0]
+    return f"{work_dir(spark, name)}/{version}"
+
+
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bundle.report_bundle(raw_flights(spark, tables_dir), work_dir(spark, "report_bundle"))
+    return bundle.report_bundle(raw_flights(spark, tables_dir), _bundle_dir(spark, tables_dir, "report_bundle"))
+
+
+def report_bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bundle's published lines; the bundle runs first if it isn't complete."""
+    report_bundle(spark, tables_dir)
+    return bundle.report_lines(spark, _bundle_dir(spark, tables_dir, "report_bundle"))
 
 
 def report_bundle_alternate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.report_bundle_alternate_rules(
-        raw_flights(spark, tables_dir), work_dir(spark, "report_bundle_alternate_rules")
+        raw_flights(spark, tables_dir), _bundle_dir(spark, tables_dir, "report_bundle_alternate_rules")
     )

@@ -51,3 +51,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has finished writing the folder ``path``."""
+    success = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return success.getFileSystem(spark._jsc.hadoopConfiguration()).exists(success)

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import oracle
+import pytest
 from contrail.operators import audits, cancellations, penalty, sampling
 from contrail.plans import bundle, jobs
 from contrail.sources import flights, reports
@@ -70,18 +71,33 @@ def test_key_value_text(spark, odd_dir):
     assert a <= b and year.isdigit() and month.isdigit() and value.isdigit()
 
 
-def test_bundle_publishes_five_reports(spark, odd_dir, scratch):
-    out = f"{scratch}/bundle"
-    counts = {r.report: r.n_rows for r in
-              bundle.report_bundle(jobs.raw_flights(spark, odd_dir), out).collect()}
-    assert counts["cfpd"] == jobs.cancelled_pct_daily(spark, odd_dir).count()
-    assert counts["fppm"] == jobs.route_flights_monthly(spark, odd_dir).count()
-    # A second run publishes a new complete copy; readers see only the latest.
-    bundle.report_bundle(jobs.raw_flights(spark, odd_dir), out)
-    latest = bundle.latest_reports(spark, out).collect()
-    assert {r.report for r in latest} == set(counts)
-    for r in latest:
-        assert spark.read.csv(r.path).count() == counts[r.report]
+@pytest.mark.parametrize("run, plan", [(bundle.report_bundle, bundle.REPORTS),
+                                       (bundle.report_bundle_alternate_rules, bundle.ALTERNATE_REPORTS)])
+def test_a_stopped_bundle_is_completed_with_one_copy_of_each_report(spark, odd_dir, scratch, run, plan):
+    raw, whole = jobs.raw_flights(spark, odd_dir), list(plan)
+
+    def stop(flights):
+        raise OSError("stopped part-way")
+
+    plan[3] = bundle.Report(plan[3].name, stop, plan[3].keys, plan[3].value)
+    with pytest.raises(OSError, match="part-way"):
+        run(raw, f"{scratch}/bundle")
+    plan[3] = whole[3]
+    for _ in range(2):
+        counts = {r.report: r.n_rows for r in run(raw, f"{scratch}/bundle").collect()}
+        typed = jobs.typed_flights(spark, odd_dir)
+        assert counts == {report.name: report.build(typed).count() for report in whole}
+    reports_found = {name for name in os.listdir(f"{scratch}/bundle") if not name.startswith("_")}
+    assert reports_found == {report.name for report in whole}
+
+
+def test_bundle_lines_are_in_key_order(spark, odd_dir):
+    lines = jobs.report_bundle_files(spark, odd_dir).orderBy("report", "line_no").collect()
+    daily = [r for r in lines if r.report == "cfpd"]
+    assert [r.line_no for r in daily] == list(range(1, len(daily) + 1))
+    assert [r.line_key for r in daily] == sorted(r.line_key for r in daily)
+    want = {str(r.flight_date): r.cancelled_pct for r in jobs.cancelled_pct_daily(spark, odd_dir).collect()}
+    assert {r.line_key: r.line_value for r in daily} == want
 
 
 def _plan(df) -> str:
