@@ -91,7 +91,7 @@ def common_prefixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarra
     for k in range(width):
         rank = (rank << np.uint64(9)) | np.roll(text, -k).astype(np.uint64)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         if width >= limit:
             break
         ordered = rank[order]
