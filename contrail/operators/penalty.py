@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import week_start
-from contrail.sources.flights import SQL_TRIM_CHARS, TYPED_FLIGHTS_CTE
+from contrail.functions import civil_date, parse_int, week_start
+from contrail.sources.flights import SQL_DATE, SQL_INT, SQL_TEXT, SQL_TRIM_CHARS, TYPED_FLIGHTS_CTE, parse_field
 
 # A delay of at least this many minutes is late.
 LATE_MINUTES = 15
@@ -119,6 +119,34 @@ def airport_week_scorecard(flights: DataFrame, threshold: int = LATE_MINUTES,
     )
 
 
+def airport_penalty_weekly_strict_rows(raw: DataFrame, threshold: int = LATE_MINUTES) -> DataFrame:
+    """Both penalty terms of every raw flight, or the first reason why one is missing.
+
+    The reasons are ``bad_week``, ``missing_delay`` (also for junk text) and
+    ``missing_airport``.  There are two rows for every flight, so the terms of the
+    penalty report can be traced back to the records they come from.
+    """
+    date = civil_date(parse_int("year"), parse_int("month"), parse_int("day_of_month"))
+    sides = [("arr", "dest", "arr_delay", ARRIVAL_WEIGHT), ("dep", "origin", "dep_delay", DEPARTURE_WEIGHT)]
+    rows = raw.select(
+        "source_file", date.alias("flight_date"), parse_field("carrier").alias("carrier"),
+        parse_field("flight_number").alias("flight_number"), parse_int("day_of_week").alias("day_of_week"),
+        F.inline(F.array(*[
+            F.struct(F.lit(side).alias("side"), parse_field(airport).alias("iata"),
+                     F.col(delay).alias("delay_text"), F.lit(weight).alias("weight"))
+            for side, airport, delay, weight in sides
+        ])),
+    ).withColumn("week_start", week_start("flight_date", "day_of_week"))
+    delay = parse_int("delay_text")
+    reason = (
+        F.when(F.col("week_start").isNull(), "bad_week")
+        .when(delay.isNull(), "missing_delay")
+        .when(F.col("iata").isNull(), "missing_airport")
+    )
+    term = F.when(reason.isNull(), F.when(delay >= threshold, F.col("weight")).otherwise(0.0))
+    return rows.select("source_file", "flight_date", "carrier", "flight_number", "side", "week_start",
+                       "iata", "delay_text", term.alias("term"), reason.alias("reason"))
+
 
 # ---------------------------------------------------------------------------
 # Reference statements in DuckDB SQL over ``flights`` and ``airports`` views of
@@ -175,3 +203,19 @@ AIRPORT_WEEK_SCORECARD_SQL = (
     "CASE WHEN d.n_departures > 0 THEN s.score / d.n_departures END AS score_per_departure "
     "FROM d FULL OUTER JOIN s ON d.week_start = s.week_start AND d.iata = s.iata"
 )
+
+_SIDE_SQL = (
+    f"SELECT source_file, {SQL_DATE.format(y=SQL_INT('year'), m=SQL_INT('month'), d=SQL_INT('day_of_month'))} AS flight_date, "
+    f"{SQL_TEXT('carrier')} AS carrier, {SQL_TEXT('flight_number')} AS flight_number, {SQL_INT('day_of_week')} AS dow, "
+)
+
+AIRPORT_PENALTY_WEEKLY_STRICT_ROWS_SQL = (
+    f"WITH s AS ({_SIDE_SQL} 'arr' AS side, {SQL_TEXT('dest')} AS iata, arr_delay AS delay_text, "
+    f"{SQL_INT('arr_delay')} AS delay, 0.5 AS weight FROM flights UNION ALL {_SIDE_SQL} 'dep', {SQL_TEXT('origin')}, "
+    f"dep_delay, {SQL_INT('dep_delay')}, 1.0 FROM flights), "
+    "w AS (SELECT *, CASE WHEN dow BETWEEN 1 AND 7 THEN flight_date - (dow - 1) END AS week_start FROM s), "
+    "r AS (SELECT *, CASE WHEN week_start IS NULL THEN 'bad_week' WHEN delay IS NULL THEN 'missing_delay' "
+    "WHEN iata IS NULL THEN 'missing_airport' END AS reason FROM w) "
+    "SELECT source_file, flight_date, carrier, flight_number, side, week_start, iata, delay_text, "
+    "CAST(CASE WHEN reason IS NULL THEN CASE WHEN delay >= 15 THEN weight ELSE 0 END END AS DOUBLE) AS term, reason FROM r"
+)

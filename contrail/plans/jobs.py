@@ -20,6 +20,7 @@ from contrail.operators import (
     models,
     network,
     penalty,
+    punctuality,
     quality,
     routes,
     sampling,
@@ -103,6 +104,10 @@ def quarantine_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_flights(raw_flights(spark, tables_dir), fresh_dir(spark, "ingest"))[1]
 
 
+def flight_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.flight_load_reconciliation(raw_flights(spark, tables_dir), fresh_dir(spark, "ingest"))
+
+
 def duplicate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_flight_rows(raw_flights(spark, tables_dir))
 
@@ -187,6 +192,29 @@ def airport_week_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return penalty.airport_week_scorecard(typed_flights(spark, tables_dir))
 
 
+def airport_penalty_weekly_strict_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return penalty.airport_penalty_weekly_strict_rows(raw_flights(spark, tables_dir))
+
+
+# Punctuality
+
+
+def delay_causes_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.delay_causes_weekly(typed_flights(spark, tables_dir))
+
+
+def carrier_punctuality_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.carrier_punctuality_adjusted(typed_flights(spark, tables_dir))
+
+
+def punctuality_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.punctuality_by_period(typed_flights(spark, tables_dir))
+
+
+def aircraft_knock_on_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.aircraft_knock_on_delays(raw_flights(spark, tables_dir))
+
+
 # Routes and the route graph
 
 
