@@ -27,13 +27,13 @@ def cancelled_pct_daily(flights: DataFrame) -> DataFrame:
     )
 
 
-def weather_cancelled_pct_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
-    """Weekly weather cancellations as a percentage of all flights of the week.
+def weather_cancelled_counts_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
+    """Weekly weather cancellations (``n_weather``) and flights (``n_flights``).
 
     ``rule="code"`` counts rows whose code is exactly upper-case ``B``, whatever
     the cancelled flag says.  ``rule="cancelled_and_code"`` counts a ``B`` or
     ``b`` code only on a flight marked cancelled.  The denominator is every
-    row of the week.  Columns: ``week_start, weather_cancelled_pct``.
+    row of the week.
     """
     code = F.col("cancellation_code")
     if rule == "code":
@@ -47,7 +47,17 @@ def weather_cancelled_pct_weekly(flights: DataFrame, rule: str = "code") -> Data
         F.coalesce(weather, F.lit(False)).alias("is_weather"),
     ).where(F.col("week_start").isNotNull())
     return weeks.groupBy("week_start").agg(
-        percent(F.count_if("is_weather"), F.count(F.lit(1))).alias("weather_cancelled_pct")
+        F.count_if("is_weather").alias("n_weather"), F.count(F.lit(1)).alias("n_flights")
+    )
+
+
+def weather_cancelled_pct_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
+    """Weekly weather cancellations as a percentage of all flights of the week.
+
+    The rules are those of ``weather_cancelled_counts_weekly``.
+    """
+    return weather_cancelled_counts_weekly(flights, rule).select(
+        "week_start", percent("n_weather", "n_flights").alias("weather_cancelled_pct")
     )
 
 

@@ -88,8 +88,8 @@ def _agreed_over_route(lo: str, hi: str) -> F.Column:
     return F.when((low == high) & (low >= 0), low)
 
 
-def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
-    """Finish the halved-delay report from per-(route, distance) counts.
+def halved_counts_by_distance(counts: DataFrame) -> DataFrame:
+    """Eligible and halved flights per distance group from per-(route, distance) counts.
 
     The route's agreed distance comes from the same small table, each count
     moves to the group of its repaired distance, and groups without an
@@ -104,7 +104,12 @@ def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
     grouped = repaired.where(F.col("used_distance").isNotNull()).groupBy(
         distance_group("used_distance").alias("distance_group")
     ).agg(F.sum("n_halved").alias("n_halved"), F.sum("n_eligible").alias("n_eligible"))
-    return grouped.where(F.col("n_eligible") > 0).select(
+    return grouped.where(F.col("n_eligible") > 0)
+
+
+def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
+    """Finish the halved-delay report from per-(route, distance) counts."""
+    return halved_counts_by_distance(counts).select(
         "distance_group", percent("n_halved", "n_eligible").alias("halved_pct")
     )
 
@@ -153,15 +158,21 @@ def join_route_aggregates(flights: DataFrame) -> DataFrame:
                             distance_group("d").alias("distance_group"))
 
 
+def halved_counts_by_route_group(flights: DataFrame) -> DataFrame:
+    """Eligible and halved flights per route distance group, each route wholly in one group."""
+    return join_route_aggregates(flights).groupBy("distance_group").agg(
+        F.sum("n_halved").alias("n_halved"), F.sum("n_eligible").alias("n_eligible")
+    )
+
+
 def delay_halved_pct_by_route_group(flights: DataFrame) -> DataFrame:
     """Halved-delay share per route distance group, each route wholly in one group.
 
     Routes without a distance form the null group; a group with no eligible
     flight gets a null percentage.
     """
-    per_route = join_route_aggregates(flights)
-    return per_route.groupBy("distance_group").agg(
-        percent(F.sum("n_halved"), F.sum("n_eligible")).alias("halved_pct")
+    return halved_counts_by_route_group(flights).select(
+        "distance_group", percent("n_halved", "n_eligible").alias("halved_pct")
     )
 
 

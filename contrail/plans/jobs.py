@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from contrail.operators import (
     audits,
     cancellations,
+    comparison,
     custom,
     distances,
     estimates,
@@ -431,6 +432,10 @@ def report_bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.report_lines(spark, _bundle_dir(spark, tables_dir, "report_bundle"))
 
 
+def report_rules_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparison.report_rules_comparison(typed_flights(spark, tables_dir))
+
+
 def report_bundle_alternate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.report_bundle_alternate_rules(
         raw_flights(spark, tables_dir), _bundle_dir(spark, tables_dir, "report_bundle_alternate_rules")

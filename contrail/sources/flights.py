@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions import civil_date, clean_text, parse_int
+from contrail.functions import civil_date, clean_text, parse_int, trimmed
 
 # The 29 flight fields in the column order of the yearly CSV files, with
 # their types after parsing.
@@ -134,6 +134,38 @@ def read_flight_csv(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     return df.select(*FIELD_NAMES, F.col("_metadata.file_name").alias("source_file"))
 
 
+def read_flight_csv_by_header(spark: SparkSession, paths: str | Iterable[str],
+                              names: list[str] = FIELD_NAMES) -> DataFrame:
+    """Read flight CSV files whose columns come in any order, by each file's own header.
+
+    ``names`` are the headers' names for the 29 fields, in the order of
+    ``FIELD_NAMES``; letter case doesn't count.  Header lines are no records,
+    wherever they stand.  Quoted values may hold commas, doubled quotes and line
+    breaks.  ``source_file`` is the file's name, or the value in the path where
+    the files lie in ``source_file=...`` folders.  Files without a header line
+    give no rows.
+    """
+    places = [f"field_{k}" for k in range(len(names))]
+    rows = (
+        spark.read.schema(", ".join(f"{place} string" for place in places))
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv([paths] if isinstance(paths, str) else list(paths))
+    )
+    source = "source_file" if "source_file" in rows.columns else "_metadata.file_name"
+    rows = rows.select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"),
+                       F.col(source).alias("source_file"))
+    lowered = F.transform("fields", lambda field: F.lower(trimmed(field)))
+    is_header = F.sort_array(lowered) == F.array(*[F.lit(name) for name in sorted(n.lower() for n in names)])
+    headers = rows.where(is_header).groupBy("file").agg(F.first(lowered).alias("header"))
+    records = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+    return records.select(
+        *[F.get("fields", (F.array_position("header", name.lower()) - 1).cast("int")).alias(field)
+          for field, name in zip(FIELD_NAMES, names, strict=True)],
+        "source_file",
+    )
+
+
 def select_file_years(raw: DataFrame, first_year: int = FIRST_YEAR,
                       last_year: int = LAST_YEAR) -> DataFrame:
     """Raw rows whose file (not flight) year lies in ``[first_year, last_year]``."""
