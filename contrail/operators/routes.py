@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import route_ends
+from contrail.session import materialize
 from contrail.sources.flights import SQL_TRIM_CHARS, TYPED_FLIGHTS_CTE
 
 ROUTE_MONTH_COLUMNS = ["airport_a", "airport_b", "year", "month", "n_flights"]
@@ -103,9 +104,12 @@ def busiest_airports_all_months(monthly: DataFrame, k: int = 20) -> DataFrame:
 
 
 def busiest_subnetwork(monthly: DataFrame, year: int = 2003, month: int = 2, k: int = 10) -> DataFrame:
-    """One month's routes whose two endpoints are both among its ``k`` busiest airports."""
-    top = busiest_airports(monthly, year, month, k).select("iata")
-    routes = _month(monthly, year, month)
+    """One month's routes whose two endpoints are both among its ``k`` busiest airports.
+
+    The month's routes are written once; the flights are not read again for the ranking.
+    """
+    routes = materialize(_month(monthly, year, month), "month-routes")
+    top = busiest_airports(routes, year, month, k).select("iata")
     routes = routes.join(top.withColumnRenamed("iata", "airport_a"), "airport_a", "left_semi")
     routes = routes.join(top.withColumnRenamed("iata", "airport_b"), "airport_b", "left_semi")
     return routes.select(*ROUTE_MONTH_COLUMNS)
@@ -125,9 +129,10 @@ def route_nodes(monthly: DataFrame) -> DataFrame:
     """Graph nodes from the side with more distinct airports (the second side on a tie).
 
     The choice is made by a one-row aggregate that is semi-joined back on the
-    side, so no count comes back to the driver.
+    side, so no count comes back to the driver.  The endpoints are written once and
+    read for both.
     """
-    ends = _endpoints(monthly)
+    ends = materialize(_endpoints(monthly), "route-endpoints")
     counts = ends.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
     n_a = F.coalesce(F.sum(F.when(F.col("side") == "a", F.col("n"))), F.lit(0))
     n_b = F.coalesce(F.sum(F.when(F.col("side") == "b", F.col("n"))), F.lit(0))
