@@ -37,7 +37,6 @@ VOCABULARY = 400
 _SIGN = r"0-9@$!|+"
 _DISGUISE = re.compile(rf"[{_SIGN}][a-z]|[a-z][0-9@]|([a-z])\1\1")
 _TOKEN = re.compile(rf"[a-z{_SIGN}]+")
-_BEFORE = re.compile(rf"[^a-z{_SIGN}]")
 _APART = re.compile(rf"(?<![\w{_SIGN}])[a-z{_SIGN}](?:[ ._*-][a-z{_SIGN}]){{2,}}(?![\w{_SIGN}])")
 _WORD = re.compile(r"[^\W\d_]+")
 
