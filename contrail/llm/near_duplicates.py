@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
-from contrail.llm.shingles import shingle_hashes, word_hashes
+from contrail.llm.shingles import mixed, shingle_hashes, word_hashes
 from contrail.session import materialize
 
 THRESHOLD = 0.8
@@ -34,14 +34,20 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 19
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 1 << 31, (VALUES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32)
+_BAND_FACTORS = _RANDOM.integers(1, 1 << 63, BAND_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One byte of each MinHash value."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte of each MinHash value, and a 64-bit hash of the whole values of each band.
+
+    Bytes are enough to compare a pair.  Over billions of texts, bands of bytes
+    would meet by chance and chain unrelated texts together.
+    """
     low, best = (shingles >> np.uint64(32)).astype(np.uint32), np.full(VALUES, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(low), 2048):
         best = np.minimum(best, (low[start : start + 2048] * _FACTORS + _SHIFTS).min(axis=1))
-    return (best * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+    bands = mixed((best.reshape(BANDS, BAND_VALUES) * _BAND_FACTORS).sum(axis=1, dtype=np.uint64))
+    return (best * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8), bands
 
 
 @cache
@@ -70,7 +76,7 @@ def _row_key() -> Column:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, row_key, the hash of the text's words (null without words), signature and number of shingles."""
+    """doc_id, row_key, the hash of the text's words (null without words), signature, bands and number of shingles."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,17 +84,21 @@ def _signed(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 words = word_hashes(text or "")
                 shingles = shingle_hashes(words)
-                key = hashlib.blake2b(words.tobytes(), digest_size=16).digest() if len(words) else None
-                rows.append((key, signature(shingles).tobytes() if len(words) else None, len(shingles)))
-            yield pd.concat([batch[["doc_id", "row_key"]], pd.DataFrame(rows, columns=["words", "signature", "size"], index=batch.index)], axis=1)
-
-    schema = "doc_id long, row_key binary, words binary, signature binary, size long"
+                if len(words):
+                    key = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
+                    rows.append((key, *(part.tobytes() for part in signature(shingles)), len(shingles)))
+                else:
+                    rows.append((None, None, None, 0))
+            signed = pd.DataFrame(rows, columns=["words", "signature", "bands", "size"], index=batch.index)
+            yield pd.concat([batch[["doc_id", "row_key"]], signed], axis=1)
+
+    schema = "doc_id long, row_key binary, words binary, signature binary, bands binary, size long"
     return docs.select(F.col("doc_id").cast("long"), "text", _row_key().alias("row_key")).mapInPandas(sign, schema)
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
     """(node, component) of nodes that share a band with another one, directly or through others."""
-    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * BAND_VALUES + 1, BAND_VALUES)) for k in range(BANDS)))
+    bands = F.array(*(F.xxhash64(F.lit(k), F.substring("bands", 8 * k + 1, 8)) for k in range(BANDS)))
     banded = nodes.select("node", F.explode(bands).alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
     links = banded.join(hubs, "band").filter("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -181,6 +191,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"),
             F.first("signature").alias("signature"),
+            F.first("bands").alias("bands"),
             F.first("size").alias("size"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
