@@ -93,13 +93,12 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_rules(measured: DataFrame, rules: tuple[QualityRule, ...] = RULES, sample_rows: int = 2000) -> list[QualityRule]:
-    """``rules`` by estimated rejections per second, best first.
+def order_rules(measured: DataFrame, rules: tuple[QualityRule, ...] = RULES) -> list[QualityRule]:
+    """``rules`` by estimated rejections per second over the sample ``measured``, best first.
 
-    Both are taken from ``sample_rows`` rows of ``measured``; the time is that of
-    a second run, after Spark has compiled the rule.
+    The time is that of a second run, after Spark has compiled the rule.
     """
-    sample = materialize(measured.limit(sample_rows), "rule-sample")
+    sample = materialize(measured, "rule-sample")
     value = {}
     for rule in rules:
         share = F.avg(F.coalesce(F.expr(rule.fails), F.lit(False)).cast("double"))
@@ -119,16 +118,19 @@ def first_failed(rules: list[QualityRule]) -> Column:
     return chain
 
 
-def judge(docs: DataFrame, rules: tuple[QualityRule, ...] = RULES) -> DataFrame:
+def judge(docs: DataFrame, rules: tuple[QualityRule, ...] = RULES, sample_rows: int = 2000) -> DataFrame:
     """One verdict per document: its counts, base_failed, kept and failed_rule.
 
     base_failed: fewer than 50 words, or more than half of them in repeated
     windows.  Such documents are dropped before the cascade.  Empty and null
-    texts fail; repeated rows are judged alike; other columns are ignored.
+    texts fail; repeated rows are judged alike; other columns are ignored.  The
+    order of the rules is estimated on about ``sample_rows`` random documents.
     """
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = docs.select("doc_id", "text").sample(share, seed=1).hint("rebalance")
     measured = measure(docs)
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    cascade = first_failed([QualityRule("base", "base_failed"), *order_rules(measured, rules)])
+    cascade = first_failed([QualityRule("base", "base_failed"), *order_rules(measure(sample), rules)])
     return (
         measured.withColumn("base_failed", base_failed)
         .withColumn("failed_rule", cascade)
