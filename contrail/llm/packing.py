@@ -156,7 +156,7 @@ def pack(docs: DataFrame, vocabulary_dir: str) -> DataFrame:
         yield pd.DataFrame(packer.pieces, columns=names)
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text", curve_key("text").alias("key"))
-    # the id and the text's hash split stretches of equal documents
+    # the id splits stretches of equal documents
     ties = F.xxhash64("doc_id")
     return (
         keyed.repartitionByRange("key", ties)
