@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from contrail.llm.text import WORD
 from contrail.session import materialize
 
-SPACES = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
@@ -29,10 +28,6 @@ class QualityRule:
     fails: str
 
 
-def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 #: Rules over ``text`` and the columns of ``measure``.
 RULES = (
     QualityRule("symbols", "5 * n_symbols > n_words"),
@@ -51,13 +46,12 @@ def measure(docs: DataFrame) -> DataFrame:
     text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counted = docs.select(
         "doc_id",
         text.alias("text"),
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
-        (F.length(text) - _count_of(text, SPACES)).cast("long").alias("word_chars"),
-        _count_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
     windows = F.transform(
@@ -68,7 +62,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "doc_id",
         "text",
         F.size("words").cast("long").alias("n_words"),
-        "word_chars",
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.sort_array(F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0)))).alias("windows"),
