@@ -135,7 +135,7 @@ def later_strings(contents: list[bytes], documents: np.ndarray, starts: np.ndarr
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc (id and tag of the text, ordered like the ids) and text of each distinct document."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.shiftrightunsigned(F.xxhash64(text), 40).alias("tag")).alias("doc"), text.alias("text"))
+    return docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("tag")).alias("doc"), text.alias("text"))
 
 
 def _same(other: DataFrame) -> Column:

@@ -42,6 +42,15 @@ def test_prefixes_equal_sorted_suffixes():
     assert all(fresh[k] == (prefixes[k] != prefixes[k - 1]) for k in range(1, len(text)))
 
 
+def test_texts_of_one_id_stay_apart(documents_of):
+    told = "a passage of words that two of the texts share, told once more in full so that it is long enough to be removed"
+    other = "other words that no second text holds, which must all stay where they are, whatever is removed from the others"
+    # the last two texts have 64-bit hashes with the same upper 24 bits
+    rows = [(0, told, "s"), (1, f"{told} 38", "s"), (1, f"{other} 14919", "s")]
+    found = remove_repeats(documents_of(rows)).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in found) == [" 38", told, f"{other} 14919"]
+
+
 def test_odd_rows(odd, empty, odd_documents):
     assert remove_repeats(odd).count() == len(odd_documents)
     assert remove_repeats(empty).count() == 0
