@@ -163,7 +163,10 @@ def _fit(rows: list[list[int]], labels: np.ndarray, width: int, ridge: float = 1
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Count characters over all documents and fit word weights on labelled ones outside the held-out part."""
+    """Count characters over all documents and fit word weights on labelled ones outside the held-out part.
+
+    Where the labels give nothing to learn from, the model rejects no text.
+    """
     characters = character_model(count_characters(docs))
 
     @F.pandas_udf("array<string>")
@@ -177,8 +180,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         "toxicity-examples",
     )
     size = examples.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
-    if not size["n"]:
-        return ToxicityModel(characters, 0.0, {})
+    if size["n"] == (size["toxic"] or 0):  # nothing to tell toxic texts from
+        return ToxicityModel(characters, -np.inf, {})
     rate = (size["toxic"] + 1) / (size["n"] + 2)
     excess = F.sum("label") - F.count("*") * rate
     telling = (
@@ -190,6 +193,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .limit(VOCABULARY)
     )
     vocabulary = [row["word"] for row in telling.collect()]
+    if not vocabulary:
+        return ToxicityModel(characters, -np.inf, {})
     found = examples.select(F.array_intersect("words", F.array(*map(F.lit, vocabulary))).alias("words"), "label").toPandas()
     number = {word: k for k, word in enumerate(vocabulary)}
     rows = [[number[word] for word in words] for words in found["words"]]
@@ -214,7 +219,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (score of at least one half) for every document.
 
     Null and empty texts get the score of a text without telling words; without
-    labels every score is one half.  Other columns are ignored.
+    labels to learn from every score is zero.  Other columns are ignored.
     """
     scored = docs.select("doc_id", held_out(*HELD_OUT).alias("held_out"), score(F.col("text"), train(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))

@@ -5,6 +5,12 @@ import os
 import corpus_pipeline
 
 
+def test_no_document_is_rejected_without_labels_to_learn_from(spark, odd, odd_documents, tmp_path):
+    for name, rows in {"empty": [], "null": [(1, 1, None), (2, 0, None)], "one kind": [(1, 1, 1), (2, 0, 1), (6, 0, 1)]}.items():
+        spark.createDataFrame(rows, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, odd, f"{tmp_path}/{name}").count() == len(odd_documents), name
+
+
 def test_all_stages_run_over_odd_tables(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
