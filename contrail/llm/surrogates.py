@@ -11,27 +11,44 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.names import FAMILY, GIVEN, WORDS
+
 ROUNDS = 6
 _CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
 _CLASS_OF = {letter: members for members in _CLASSES for letter in members}
 
 #: Given names by gender and script.
-NAMES = (
-    ("Alice", "Anna", "Clara", "Emma", "Helen", "Julia", "Laura", "Maria", "Nina", "Sarah", "Sophie", "Vera"),
-    ("Adam", "Anton", "David", "Felix", "George", "Jacob", "James", "Martin", "Oscar", "Paul", "Simon", "Thomas"),
-    ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья", "Юлия"),
-    ("Антон", "Борис", "Виктор", "Дмитрий", "Иван", "Максим", "Олег", "Павел", "Сергей", "Юрий"),
-)
+NAMES = GIVEN
+_GIVEN = frozenset(name for names in NAMES for name in names)
 TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Señora?|Madame|Monsieur|Г-н|Г-жа"
-
-_given = "|".join(name for names in NAMES for name in names)
+#: Words that announce a name.
+CUES = r"[Mm]y name is|[Nn]amed|[Nn]ame:|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+_PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|la|le|du|dos|bin|ibn|al|el|ten|ter|zu)[ ])*"
+
+
+def _ranges(wanted: Callable[[str], bool]) -> str:
+    """All characters that are ``wanted``, as the inside of a character class."""
+    codes = [code for code in range(65, 0x323B0) if wanted(chr(code))]
+    starts = [code for code, before in zip(codes, [0, *codes], strict=False) if code != before + 1]
+    ends = [code for code, after in zip(codes, [*codes[1:], 0], strict=True) if after != code + 1]
+    return "".join(f"{chr(low)}-{chr(high)}" for low, high in zip(starts, ends, strict=True))
+
+
+_LETTER = _ranges(lambda letter: unicodedata.category(letter)[0] in "LM")
+_UPPER = _ranges(lambda letter: unicodedata.category(letter) in ("Lu", "Lt"))
+_CASELESS = _ranges(lambda letter: unicodedata.category(letter) == "Lo" and letter not in "ªº")
+_more = rf"[{_LETTER}]*+(?:['’-][{_UPPER}{_CASELESS}][{_LETTER}]*+)*+"
+_end = rf"(?![\w{_LETTER}]|[\w.%+-]{{0,64}}@)"
+_capital = rf"(?!(?:{TITLES})\b)[{_UPPER}](?:\.|{_more}{_end})"
+_name = rf"{_PARTICLES}(?:{_capital}|[{_CASELESS}]{_more}{_end})"
 ENTITY = re.compile(
     rf"""
     (?P<email>(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{{2,}})
@@ -42,12 +59,45 @@ ENTITY = re.compile(
         |(?P<phone>(?:\+?\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}})
         |(?P<number>\d{{3}}-?\d\d-?\d{{4}})
     )(?!\w|\.\d)
-    |(?<!\w)(?:(?:{TITLES})\.?[ ](?P<surname>[^\W\d_]{{2,}})|(?P<given>{_given})(?:[ ](?P<family>[A-ZÀ-ÞА-Я][^\W\d_]+))?)(?!\w)
+    |(?<!\w)(?:
+        (?:{TITLES})\.?[ ](?:(?:{TITLES})\.?[ ])*(?P<titled>(?:{_name}|[{_LETTER}]{{2,}}+{_end})(?:[ ]{_name})*)
+        |(?:{CUES.replace(" ", "[ ]")})[ ](?P<announced>{_name}(?:[ ]{_name})*)
+        |(?P<capitals>{_capital}(?:[ ]{_PARTICLES}{_capital})*)
+    )
     """,
     re.X,
 )
-#: Cheap signs that a text holds any entity at all.
-HINT = re.compile(rf"@|\d|(?:{TITLES})\.?[ ]|{_given}")
+_PART = re.compile(rf"[{_LETTER}]+")
+_PARTICLE = re.compile(rf"{_PARTICLES}\Z")
+
+
+def names_in(capitals: str, starts_sentence: bool) -> Iterator[tuple[int, int]]:
+    """Where personal names lie in a run of capitalised words: known given names with what follows them, and family names."""
+    words = [(match.start(), match.end(), _plain(match[0].rstrip("."))) for match in re.finditer(rf"[{_UPPER}]\S*", capitals)]
+    k = 0
+    while k < len(words):
+        start, end, word = words[k]
+        following = k + 1
+        first = word.split("-")[0]
+        if first in _GIVEN and (first not in WORDS or following < len(words)):
+            while following < len(words) and (words[following][2] in _GIVEN or len(words[following][2]) == 1):
+                following += 1
+            following += following < len(words)  # the family name, known or not
+            while following < len(words) and words[following][2] in FAMILY:
+                following += 1
+        elif word not in FAMILY:
+            family = next((j for j in range(following, len(words)) if len(words[j][2]) > 1), len(words))
+            if family == len(words) or words[family][2] not in FAMILY or (k == 0 and starts_sentence and len(word) > 1):
+                k += 1
+                continue
+            following = family + 1
+        yield start, words[following - 1][1]
+        k = following
+
+
+def _plain(word: str) -> str:
+    """``word`` with only its first letter a capital if all are."""
+    return word.capitalize() if len(word) > 1 and word.isupper() else word
 
 
 class Surrogates:
@@ -119,17 +169,41 @@ class Surrogates:
             return _refilled(entity, body + _check_digit(body))
         return _refilled(entity, self._formed(kind, digits))
 
+    def _name(self, name: str, kind: str) -> tuple[str, list[str]]:
+        """``name`` with a surrogate for each of its words, and their kinds."""
+        kinds = []
+
+        def part(match: re.Match) -> str:
+            word = _plain(match[0])
+            if word[0].islower() and match.end() < len(name) and _PARTICLE.match(f"{word} "):
+                return match[0]
+            kinds.append("given" if word in self.given else kind)
+            found = self.surrogate(kinds[-1], word)
+            return found if word == match[0] else found.upper()
+
+        return _PART.sub(part, name), kinds
+
     def replace(self, text: str) -> tuple[str, list[str]]:
         """``text`` with surrogates for its entities, and their kinds."""
-        if not HINT.search(text):
-            return text, []
         parts, kinds, done = [], [], 0
         for match in ENTITY.finditer(text):
-            for kind, entity in match.groupdict().items():
-                if entity is not None:
-                    parts += [text[done : match.start(kind)], self.surrogate(kind, entity)]
-                    kinds.append(kind)
-                    done = match.end(kind)
+            kind, entity = match.lastgroup, match[match.lastgroup]
+            start = match.start(kind)
+            if kind == "capitals":
+                before = text[max(0, start - 2) : start].rstrip(" ")
+                found = [(start + low, start + high, "family") for low, high in names_in(entity, not before or before[-1] in ".!?:\n")]
+            elif kind in ("titled", "announced"):
+                found = [(start, match.end(kind), "surname" if kind == "titled" else "family")]
+            else:
+                parts += [text[done:start], self.surrogate(kind, entity)]
+                kinds.append(kind)
+                done = match.end(kind)
+                continue
+            for low, high, name_kind in found:
+                name, name_kinds = self._name(text[low:high], name_kind)
+                parts += [text[done:low], name]
+                kinds += name_kinds
+                done = high
         return "".join([*parts, text[done:]]), kinds
 
 

@@ -28,6 +28,18 @@ def test_form_and_identity_stay():
     assert parts[6] in NAMES[0] and parts[7] in NAMES[3]
 
 
+def test_whole_names_are_replaced():
+    # invented persons
+    named = "Dr. Thomas Miller|John Smith|Mary Brown|JOHN SMITH|Mr. O'Hara|Ms Jean Quimby-Zorn|Prof. Ludwig van der Zorn|Mary J. Watson|my name is Zorblax Quimby"
+    for text in named.split("|"):
+        new, _ = Surrogates("key").replace(f"Then {text} came. The White House and New York stayed.")
+        left = set(re.findall(r"\w{3,}", text)) & set(re.findall(r"\w+", new))
+        assert left <= {"Prof", "van", "der", "name"}, new
+        assert new.startswith("Then ") and new.endswith(" came. The White House and New York stayed.")
+    new, _ = Surrogates("key").replace("Dr. Thomas Miller, Mr Miller, Thomas, thomas.miller@mail.example.com")
+    assert new.split(", ")[0].split()[1:] == [new.split(", ")[2], new.split(", ")[1].split()[1]]
+
+
 def test_odd_rows(odd, empty, odd_documents):
     rows = replace_personal_data(odd, "key").collect()
     assert sorted(str((r["doc_id"], r["text"])) for r in rows) == sorted(str(row[:2]) for row in odd_documents)
