@@ -13,7 +13,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,8 +22,41 @@ from pyspark.sql import functions as F
 from contrail.llm.names import FAMILY, GIVEN, WORDS
 
 ROUNDS = 6
-_CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ")
+_CLASSES = (
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+    "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ",
+    "אבגדהוזחטיכלמנסעפצקרשת", "ךםןףץ", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+)
 _CLASS_OF = {letter: members for members in _CLASSES for letter in members}
+#: In these scripts, letters outside the classes above stay, as long as another letter changes.
+_SPELLED = ("LATIN", "CYRILLIC", "GREEK", "HEBREW", "ARABIC")
+
+
+@cache
+def _members(script: str, category: str) -> str:
+    """Letters or digits of one script and category outside the listed classes; small and capital ones match one to one."""
+    letters = (chr(code) for code in range(128, 0x323B0) if unicodedata.category(chr(code)) == category)
+    return "".join(
+        letter for letter in letters if _script(letter) == script and letter not in _CLASS_OF and letter in (letter.upper().lower(), letter.lower().upper())
+    )
+
+
+def _script(letter: str) -> str:
+    return unicodedata.name(letter, "").split(" ")[0]
+
+
+@lru_cache(maxsize=50_000)
+def _class_of(letter: str, spelled: bool) -> str:
+    """The characters that may take the place of ``letter``, none if it stays; ``spelled`` tells whether other letters change."""
+    if letter in _CLASS_OF:
+        return _CLASS_OF[letter]
+    script, category = _script(letter), unicodedata.category(letter)
+    if category not in ("Lu", "Ll", "Lo", "Nd") or (spelled and category != "Nd" and script in _SPELLED):
+        return ""
+    members = _members(script, category)
+    return members if letter in members and len(members) > 1 else ""
+
 
 #: Given names by gender and script.
 NAMES = GIVEN
@@ -136,8 +169,11 @@ class Surrogates:
 
     def _formed(self, kind: str, text: str) -> str:
         """``text`` with letters and digits permuted, each within its class; the rest stays."""
-        places = [k for k, letter in enumerate(text) if letter in _CLASS_OF]
-        classes = [_CLASS_OF[text[k]] for k in places]
+        found = [_class_of(letter, True) for letter in text]
+        if not any(found):
+            found = [_class_of(letter, False) for letter in text]
+        places = [k for k, members in enumerate(found) if members]
+        classes = [found[k] for k in places]
         moved = self.permuted(kind, [c.index(text[k]) for k, c in zip(places, classes, strict=True)], [len(c) for c in classes])
         letters = list(text)
         for k, members, value in zip(places, classes, moved, strict=True):

@@ -40,6 +40,17 @@ def test_whole_names_are_replaced():
     assert new.split(", ")[0].split()[1:] == [new.split(", ")[2], new.split(", ")[1].split()[1]]
 
 
+def test_names_in_any_script_change():
+    # invented persons
+    surrogates = Surrogates("key")
+    for name in ("Παπαδόπουλος", "محمد", "כהן", "王小明", "김민준", "さくら", "शर्मा", "გიორგი", "Արամ", "สมชาย", "Éé", "Йё"):
+        new, kinds = surrogates.replace(f"Dr. {name}, 1")
+        assert kinds == ["surname"] and name not in new and len(new) == len(f"Dr. {name}, 1"), new
+    letters = [a + b for a in "王小明李" for b in "王小明李"]
+    assert len({surrogates.surrogate("surname", name) for name in letters}) == len(letters)
+    assert surrogates.surrogate("phone", "٠١٧-٥٥٥-٧٧١٣") != "٠١٧-٥٥٥-٧٧١٣"
+
+
 def test_odd_rows(odd, empty, odd_documents):
     rows = replace_personal_data(odd, "key").collect()
     assert sorted(str((r["doc_id"], r["text"])) for r in rows) == sorted(str(row[:2]) for row in odd_documents)
