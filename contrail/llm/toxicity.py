@@ -27,6 +27,8 @@ STANDS_FOR = {
 }
 #: Log probability of keeping a sign as it is, of writing a letter twice, and of any further repetition.
 KEPT, DOUBLED = -9.0, -2.0
+#: Log probability of an exclamation mark that ends a word being just that.
+CLOSING = -1.0
 #: Codes of the character model: 0 ends a word, 1 to 26 are letters, 27 is any other letter.
 CODES = 28
 ORDER = 4
@@ -35,8 +37,9 @@ ACCEPT = 0.5
 VOCABULARY = 400
 
 _SIGN = r"0-9@$!|+"
-_DISGUISE = re.compile(rf"[{_SIGN}][a-z]|[a-z][0-9@]|([a-z])\1\1")
+_DISGUISE = re.compile(rf"[{_SIGN}]|([a-z])\1")
 _TOKEN = re.compile(rf"[a-z{_SIGN}]+")
+_LETTERS = re.compile(r"[a-z]|@[$]")
 _APART = re.compile(rf"(?<![\w{_SIGN}])[a-z{_SIGN}](?:[ ._*-][a-z{_SIGN}]){{2,}}(?![\w{_SIGN}])")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -99,7 +102,7 @@ class Restorer:
             sign, length = run[1], len(run[0])
             options = [(letter * n, DOUBLED * (n != min(length, 2))) for letter in STANDS_FOR.get(sign, sign) for n in range(1, min(length, 2) + 1)]
             if sign in STANDS_FOR or not sign.isalpha():
-                options.append((run[0], KEPT))
+                options.append((run[0], CLOSING if sign == "!" and run.end() == len(token) else KEPT))
             after: dict[int, tuple[float, tuple | None]] = {}
             for context, (score, path) in paths.items():
                 for letters, cost in options:
@@ -128,8 +131,10 @@ class Restorer:
             start = hint.start()
             while start > done and _TOKEN.match(text, start - 1, start):
                 start -= 1
-            token = _TOKEN.match(text, start)[0].rstrip("$!|+")
-            parts += [text[done:start], self.word(token)]
+            token = _TOKEN.match(text, start)[0]
+            # numbers and lone signs aren't words, but "@" may begin one without letters
+            plain = self.word(token) if _LETTERS.search(token) else token
+            parts += [text[done:start], plain]
             done = start + len(token)
         return "".join([*parts, text[done:]])
 

@@ -45,6 +45,13 @@ def test_toxic_words_are_found_even_in_disguise(spark, documents_of):
     assert 100 < len(held) < 260 and np.mean([r["predicted"] == (r["doc_id"] % 3 == 0) for r in held]) > 0.98
 
 
+def test_slight_disguises_are_restored(documents_of):
+    # invented insults
+    docs = documents_of([(k, "you stupid ass, what a good idea! all of us will see the stupid idiot fall off, and that is 455 too", "s") for k in range(50)])
+    restorer = toxicity.Restorer(toxicity.character_model(toxicity.count_characters(docs)))
+    assert restorer.text("stuupid a$$, @$$ idio+ what! all good 455") == "stupid ass, ass idiot what! all good 455"
+
+
 def test_quality_of_held_out_documents(spark, documents_of):
     pick = random.Random(5)
     rows = [(k, " ".join(pick.choices(["alpha", "beta", "gamma", "delta"], k=60)) + "." if k % 2 else "### $$$ | " * 30, "s") for k in range(400)]
