@@ -29,6 +29,9 @@ STANDS_FOR = {
 KEPT, DOUBLED = -9.0, -2.0
 #: Log probability of an exclamation mark that ends a word being just that.
 CLOSING = -1.0
+#: Log probability of a space within a word, and how much worse than a plain space one beside a
+#: fragment of one or two letters may look before it is decoded: its neighbours may be such spaces too.
+APART, MARGIN = -6.0, 2.0
 #: Codes of the character model: 0 ends a word, 1 to 26 are letters, 27 is any other letter.
 CODES = 28
 ORDER = 4
@@ -37,10 +40,11 @@ ACCEPT = 0.5
 VOCABULARY = 400
 
 _SIGN = r"0-9@$!|+"
-_DISGUISE = re.compile(rf"[{_SIGN}]|([a-z])\1")
-_TOKEN = re.compile(rf"[a-z{_SIGN}]+")
+#: Takes the place of a space that may lie within a word.
+_GAP = "\x01"
+_DISGUISE = re.compile(rf"[{_SIGN}{_GAP}]|([a-z])\1")
+_TOKEN = re.compile(rf"[a-z{_SIGN}{_GAP}]+")
 _LETTERS = re.compile(r"[a-z]|@[$]")
-_APART = re.compile(rf"(?<![\w{_SIGN}])[a-z{_SIGN}](?:[ ._*-][a-z{_SIGN}]){{2,}}(?![\w{_SIGN}])")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -51,6 +55,14 @@ def _codes(text: str) -> np.ndarray:
     return np.where(letters, points - 96, np.where(points >= 192, 27, 0)).astype(np.int64)
 
 
+#: By character: the code of the letter it is or may stand for, and whether it is a digit or sets letters apart.
+_LIKELY = np.zeros(128, np.int64)
+_LIKELY[97:123] = np.arange(1, 27)
+for _sign, _letters in STANDS_FOR.items():
+    _LIKELY[ord(_sign)] = ord(_letters[0]) - 96
+_DIGIT, _SETS_APART = (np.isin(np.arange(128), [ord(sign) for sign in signs]) for signs in ("0123456789", " ._*-"))
+
+
 def count_characters(docs: DataFrame) -> np.ndarray:
     """How often every string of four codes occurs in all documents."""
 
@@ -101,13 +113,15 @@ class Restorer:
         for run in re.finditer(r"(.)\1*", token, re.S):
             sign, length = run[1], len(run[0])
             options = [(letter * n, DOUBLED * (n != min(length, 2))) for letter in STANDS_FOR.get(sign, sign) for n in range(1, min(length, 2) + 1)]
-            if sign in STANDS_FOR or not sign.isalpha():
+            if sign == _GAP:
+                options = [("", APART), (" ", 0.0)]
+            elif sign in STANDS_FOR or not sign.isalpha():
                 options.append((run[0], CLOSING if sign == "!" and run.end() == len(token) else KEPT))
             after: dict[int, tuple[float, tuple | None]] = {}
             for context, (score, path) in paths.items():
                 for letters, cost in options:
                     state, total = context, score + cost
-                    for letter in letters if letters[0].isalpha() else " ":
+                    for letter in letters if letters.isalpha() or not letters else " ":
                         state = state * CODES + (ord(letter) - 96 if letter != " " else 0)
                         total += self.model[state]
                         state %= CODES ** (ORDER - 1)
@@ -121,9 +135,36 @@ class Restorer:
             parts.append(letters)
         return "".join(reversed(parts))
 
+    def _with_gaps(self, text: str) -> str:
+        """``text`` with a mark for every single space, dot or dash that may lie within a word.
+
+        A space beside longer fragments is marked if the model prefers the text
+        without it; only the three characters on each side matter for that.
+        """
+        points = np.frombuffer(f"   {text}    ".encode("utf-32-le", "replace"), np.uint32).copy()
+        known = np.where(points < 128, points, 0)
+        codes = _LIKELY[known]
+        at = 3 + np.flatnonzero(_SETS_APART[known[3:-4]] & (codes[2:-5] > 0) & (codes[4:-3] > 0))
+        digit = _DIGIT[known]
+        at = at[~(digit[at - 1] & digit[at - 2] | digit[at + 1] & digit[at + 2])]  # numbers stand alone
+        if not len(at):
+            return text
+        a, b, c, d, e, f = (codes[at + k] for k in (-3, -2, -1, 1, 2, 3))
+
+        def chance(*four: np.ndarray | int) -> np.ndarray:
+            w, x, y, z = four
+            return self.model[((w * CODES + x) * CODES + y) * CODES + z]
+
+        kept = chance(a, b, c, 0) + chance(b, c, 0, d) + chance(c, 0, d, e) + chance(0, d, e, f)
+        joined = chance(a, b, c, d) + chance(b, c, d, e) + chance(c, d, e, f) + APART
+        short = (a * b == 0) | (e * f == 0)
+        likely = (joined > kept - MARGIN * short) | ((b == 0) & (e == 0))
+        points[at[likely]] = ord(_GAP)
+        return points[3:-4].tobytes().decode("utf-32-le")
+
     def text(self, text: str) -> str:
         """``text`` in lower case with its disguised words restored."""
-        text = _APART.sub(lambda match: self.word(match[0][::2]), text.lower())
+        text = self._with_gaps(text.lower())
         parts, done = [], 0
         for hint in _DISGUISE.finditer(text):
             if hint.start() < done:

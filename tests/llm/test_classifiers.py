@@ -52,6 +52,20 @@ def test_slight_disguises_are_restored(documents_of):
     assert restorer.text("stuupid a$$, @$$ idio+ what! all good 455") == "stupid ass, ass idiot what! all good 455"
 
 
+def test_words_set_apart_are_joined_again(documents_of):
+    # invented insults
+    docs = documents_of([(k, "what a stupid idea, you idiot, and what a stupid idiot you are in the end of it", "s") for k in range(50)])
+    restorer = toxicity.Restorer(toxicity.character_model(toxicity.count_characters(docs)))
+    for text, plain in {
+        "what a s t u p i d idea": "what a stupid idea",
+        "s t u p i d i d i o t": "stupid idiot",
+        "a stu pid idea, you id-iot": "a stupid idea, you idiot",
+        "you s.7.u.p.1.d id i o t": "you stupid idiot",
+        "what a stupid idea of 2008": "what a stupid idea of 2008",
+    }.items():
+        assert restorer.text(text) == plain
+
+
 def test_quality_of_held_out_documents(spark, documents_of):
     pick = random.Random(5)
     rows = [(k, " ".join(pick.choices(["alpha", "beta", "gamma", "delta"], k=60)) + "." if k % 2 else "### $$$ | " * 30, "s") for k in range(400)]
