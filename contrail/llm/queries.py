@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, near_duplicates, packing, quality, repeats, rules, search, secrets, surrogates, toxicity
+from contrail.llm import (
+    archives,
+    mixing,
+    near_duplicates,
+    packing,
+    prefix_trie,
+    quality,
+    repeats,
+    rules,
+    search,
+    secrets,
+    surrogates,
+    toxicity,
+    vector_codes,
+)
 from contrail.llm.text import read_table, word_count
 
 
@@ -71,3 +85,19 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without its repeated strings of 100 bytes, as counts and a hash."""
     kept = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte code of every vector, with its error and its label's error."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared beginnings of all conversations, which first take up to three turns from the 20th conversation before them."""
+    turns = prefix_trie.ordered_turns(read_table(spark, tables_dir, "conversations"))
+    return prefix_trie.trie(prefix_trie.with_shared_starts(turns))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: payload, record type and the page a revisit stands for."""
+    return archives.archive_pages(read_table(spark, tables_dir, "pages"))
