@@ -2,21 +2,22 @@
 
 The raw records are typed once and written as a Parquet table of the columns the
 reports use; the reports then read that table.  Each report has one folder under
-the bundle's own.  A folder counts once Spark has marked it as finished, so a run
-that follows a stopped one writes only what is missing, and there is never more
-than one copy of a report.
+the bundle's own.  Every folder is written elsewhere and appears whole, in one step,
+so a run that follows a stopped one writes only what is missing, and there is never
+more than one copy of a report.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import cancellations, distances, penalty, routes
-from contrail.session import is_written
+from contrail.session import is_written, materialize, publish
 from contrail.sources import reports
 from contrail.sources.flights import type_flights
 
@@ -66,15 +67,17 @@ def _run(raw: DataFrame, out_dir: str, plan: list[Report], text: bool) -> DataFr
     missing = [report for report in plan if not is_written(spark, f"{out_dir}/{report.name}")]
     typed_path = f"{out_dir}/{TYPED_INPUT}"
     if missing and not is_written(spark, typed_path):
-        # Files of a stopped write stay hidden until its job commits, so adding is safe.
-        type_flights(raw).select(*REPORT_INPUT_COLUMNS).write.mode("append").parquet(typed_path)
+        publish(spark, typed_path, type_flights(raw).select(*REPORT_INPUT_COLUMNS).write.parquet)
     for report in missing:
         rows = report.build(spark.read.parquet(typed_path))
-        path = f"{out_dir}/{report.name}"
-        if text:
-            reports.write_key_value_text(rows, path, report.keys, report.value, mode="append")
-        else:
-            reports.write_report_csv(rows, path, report.keys, mode="append")
+
+        def write(path: str, report: Report = report, rows: DataFrame = rows) -> None:
+            if text:
+                reports.write_key_value_text(rows, path, report.keys, report.value)
+            else:
+                reports.write_report_csv(rows, path, report.keys)
+
+        publish(spark, f"{out_dir}/{report.name}", write)
     return spark.createDataFrame(
         [(report.name, spark.read.text(f"{out_dir}/{report.name}").count()) for report in plan],
         "report string, n_rows bigint",
@@ -97,19 +100,27 @@ def report_bundle_alternate_rules(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The lines of a complete CSV bundle, numbered in file order, with their key and value."""
-    lines = None
-    for report in REPORTS:
-        found = spark.read.text(f"{out_dir}/{report.name}").select(
+    """The lines of a complete CSV bundle, numbered in file order, with their key and value.
+
+    Spark numbers the lines of each block of a file as it reads them; a running
+    total over the blocks makes these the report's own numbers.  Only the blocks,
+    one row each, are ordered in one place.
+    """
+    lines = reduce(DataFrame.unionAll, [
+        spark.read.text(f"{out_dir}/{report.name}").select(
             F.lit(report.name).alias("report"), F.col("value").alias("line"),
-            F.struct("_metadata.file_name", "_metadata.file_block_start",
-                     F.monotonically_increasing_id().alias("at")).alias("place"),
+            F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"),
         )
-        lines = found if lines is None else lines.unionAll(found)
-    in_order = Window.partitionBy("report").orderBy("place")
+        for report in REPORTS
+    ])
+    lines = materialize(lines, "report-lines")  # so that both reads see the same numbers
+    blocks = lines.groupBy("report", "file", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("report").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     last_comma = r"^(.*),([^,]*)$"
-    return lines.select(
-        "report", F.row_number().over(in_order).cast("long").alias("line_no"), "line",
+    return lines.join(blocks, ["report", "file", "start"]).select(
+        "report", (F.col("n_before") + F.col("at") - F.col("first") + 1).alias("line_no"), "line",
         F.regexp_extract("line", last_comma, 1).alias("line_key"),
         F.regexp_extract("line", last_comma, 2).cast("double").alias("line_value"),
     )

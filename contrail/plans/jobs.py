@@ -416,9 +416,9 @@ def report_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _bundle_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """The bundle's folder for the flights table as it is: it changes with the table's files."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.parquet(f"{tables_dir}/flights.parquet").select(file.alias("file")).distinct()
-    version = files.agg(F.hex(F.xxhash64(F.sort_array(F.collect_list("file"))))).first()[0]
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{tables_dir}/flights.parquet")
+    file = F.xxhash64("path", "length", "modificationTime")  # of the file list alone: no file is opened
+    version = found.agg(F.hex(F.xxhash64(F.sort_array(F.collect_list(file))))).first()[0]
     return f"{work_dir(spark, name)}/{version}"
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,37 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job has finished writing the folder ``path``."""
-    success = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return success.getFileSystem(spark._jsc.hadoopConfiguration()).exists(success)
+    files, success = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(success)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, place = _file_system(spark, target)
+    files.mkdirs(place.getParent())
+    if not files.rename(_file_system(spark, source)[1], place):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write(folder)`` fill a new folder, then give it the name ``path`` in one step.
+
+    A run that is stopped at any moment, even while its files are being committed,
+    leaves nothing at ``path``.  What lies there already, such as part files
+    without their mark of success, is moved aside and kept.  Both wait beside
+    ``path`` in ``_unfinished``, which readers of the parent folder pass over.  The
+    step is atomic where renaming a folder is, as on HDFS and local disks.
+    """
+    aside = f"{path.rsplit('/', 1)[0]}/_unfinished/_{uuid.uuid4().hex}"
+    write(aside)
+    files, place = _file_system(spark, path)
+    if files.exists(place):
+        _move(spark, path, f"{aside}_before")
+    _move(spark, aside, path)

@@ -23,8 +23,7 @@ def _flat(c: str, dtype: T.DataType) -> Column:
     return F.col(c)
 
 
-def write_report_csv(report: DataFrame, path: str, sort_by: Sequence[str] | None = None,
-                     mode: str = "errorifexists") -> None:
+def write_report_csv(report: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> None:
     """Write a report as headerless comma-separated text, dates as ``yyyy-MM-dd``.
 
     Doubles are written in full precision.  With ``sort_by`` the part files
@@ -34,7 +33,7 @@ def write_report_csv(report: DataFrame, path: str, sort_by: Sequence[str] | None
     flat = report.select(*[_flat(f.name, f.dataType) for f in report.schema.fields])
     if sort_by:
         flat = flat.orderBy(*sort_by)
-    flat.write.mode(mode).option("header", False).csv(path)
+    flat.write.option("header", False).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -63,10 +62,10 @@ def key_value_lines(report: DataFrame, key_columns: Sequence[str], value_column:
 
 
 def write_key_value_text(report: DataFrame, path: str, key_columns: Sequence[str],
-                         value_column: str, mode: str = "errorifexists") -> None:
+                         value_column: str) -> None:
     """Write ``key<TAB>value`` lines as a text folder, sorted by key."""
     lines = key_value_lines(report.orderBy(*key_columns), key_columns, value_column)
-    lines.write.mode(mode).text(path)
+    lines.write.text(path)
 
 
 def report_csv_roundtrip(report: DataFrame, path: str, schema: T.StructType | str,

@@ -8,6 +8,7 @@ from collections import Counter
 
 import oracle
 import pytest
+from contrail import session
 from contrail.operators import audits, cancellations, penalty, sampling
 from contrail.plans import bundle, jobs
 from contrail.sources import flights, reports
@@ -91,6 +92,32 @@ def test_a_stopped_bundle_is_completed_with_one_copy_of_each_report(spark, odd_d
     assert reports_found == {report.name for report in whole}
 
 
+@pytest.mark.parametrize("run, plan", [(bundle.report_bundle, bundle.REPORTS),
+                                       (bundle.report_bundle_alternate_rules, bundle.ALTERNATE_REPORTS)])
+def test_a_stop_during_a_commit_leaves_one_copy(spark, odd_dir, scratch, monkeypatch, run, plan):
+    raw, out = jobs.raw_flights(spark, odd_dir), f"{scratch}/bundle"
+    # What an interrupted commit leaves: some part files, no mark of success.
+    spark.range(5).selectExpr("'2001-01-01,5.0' AS line").write.text(f"{out}/{plan[0].name}")
+    typed = jobs.typed_flights(spark, odd_dir).select(*bundle.REPORT_INPUT_COLUMNS)
+    typed.limit(7).write.parquet(f"{out}/{bundle.TYPED_INPUT}")
+    for folder in (plan[0].name, bundle.TYPED_INPUT):
+        os.rename(f"{out}/{folder}/_SUCCESS", f"{scratch}/{folder}")
+    move, moved = session._move, []
+
+    def stopped(spark, source, target):
+        moved.append(target)
+        if target.endswith(plan[2].name):
+            raise OSError("stopped before the report appeared")
+        move(spark, source, target)
+
+    monkeypatch.setattr(session, "_move", stopped)
+    with pytest.raises(OSError, match="stopped before"):
+        run(raw, out)
+    monkeypatch.setattr(session, "_move", move)
+    counts = {r.report: r.n_rows for r in run(raw, out).collect()}
+    assert counts == {report.name: report.build(typed).count() for report in plan}
+
+
 def test_bundle_lines_are_in_key_order(spark, odd_dir):
     lines = jobs.report_bundle_files(spark, odd_dir).orderBy("report", "line_no").collect()
     daily = [r for r in lines if r.report == "cfpd"]
