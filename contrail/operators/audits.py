@@ -6,6 +6,8 @@ them return whole raw rows.  Distances are parsed exactly as at ingest.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,38 +37,33 @@ def flown_without_distance(raw: DataFrame) -> DataFrame:
     return raw.where(keep).select(*RAW_COLUMNS)
 
 
-def _row_order_key(raw_cols: list[str]) -> list[F.Column]:
-    """Ascending, nulls-last ordering of raw columns as struct fields."""
-    key = []
-    for i, c in enumerate(raw_cols):
-        key.append(F.col(c).isNull().alias(f"null_{i}"))
-        key.append(F.col(c).alias(f"key_{i}"))
-    return key
-
-
-def distance_extremes(raw: DataFrame) -> DataFrame:
+def distance_extremes(raw: DataFrame, distances: DataFrame | None = None) -> DataFrame:
     """The whole raw rows with the largest and the smallest parsed distance.
 
-    Ties go to the row that sorts first on the 30 raw columns (nulls last).
-    Each extreme is the ``min`` of a struct, so it is a partial-then-final
-    aggregate: every task keeps one candidate and no sort of the table runs.
+    A first pass, run at once, reads only ``distance`` and finds both values and
+    the range of texts that stand for them.  The second reads whole rows, and skips
+    the parts of the files whose texts lie outside these ranges.  ``distances`` may
+    be any table with all texts of the column.  Ties go to the row that sorts first
+    on the 30 raw columns (nulls last).
     """
     d = _parsed_distance().cast("long")
-    fields = [F.col(c) for c in RAW_COLUMNS]
-    order = _row_order_key(RAW_COLUMNS)
-    ranked = raw.where(d.isNotNull()).select(
-        F.struct((-d).alias("rank"), *order, d.alias("v"), *fields).alias("hi"),
-        F.struct(d.alias("rank"), *order, d.alias("v"), *fields).alias("lo"),
-    )
-    best = ranked.agg(F.min("hi").alias("hi"), F.min("lo").alias("lo"))
-    both = best.select(F.inline(F.array(
-        F.struct(F.lit("max").alias("extreme"), F.col("hi").alias("r")),
-        F.struct(F.lit("min").alias("extreme"), F.col("lo").alias("r")),
-    ))).where(F.col("r").isNotNull())
-    return both.select(
-        "extreme", F.col("r.v").cast("int").alias("distance_value"),
-        *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS],
-    )
+    texts = (raw if distances is None else distances).select("distance").where(d.isNotNull())
+    ends = {"max": (F.max(F.struct(d, "distance")), F.min(F.struct(-d, "distance"))),
+            "min": (F.min(F.struct(d, "distance")), F.max(F.struct(-d, "distance")))}
+    found = texts.agg(*[end.alias(f"{name}{k}") for name, pair in ends.items() for k, end in enumerate(pair)]).first()
+    whole = F.struct(*[part for i, c in enumerate(RAW_COLUMNS)
+                       for part in (F.col(c).isNull().alias(f"null_{i}"), F.col(c).alias(c))])
+    in_range, exact, best = F.lit(False), F.lit(False), []
+    for name in ends:
+        value, texts_of_value = None, [None, None]
+        if found[f"{name}0"] is not None:
+            value, texts_of_value = found[f"{name}0"][0], sorted(found[f"{name}{k}"]["distance"] for k in (0, 1))
+        in_range |= F.col("distance").between(*texts_of_value)
+        exact |= d == value
+        best.append(F.struct(F.lit(name).alias("extreme"), F.lit(value).cast("int").alias("distance_value"),
+                             F.min(F.when(d == value, whole)).alias("row")))
+    both = raw.where(in_range & exact).agg(F.array(*best).alias("both")).select(F.inline("both"))
+    return both.where(F.col("row").isNotNull()).select("extreme", "distance_value", *[f"row.{c}" for c in RAW_COLUMNS])
 
 
 def _routed_distances(raw: DataFrame) -> DataFrame:
@@ -82,9 +79,12 @@ def route_distance_sets(raw: DataFrame) -> DataFrame:
     Distances are deduplicated per (route, distance) first, so a busy route
     contributes one row per distinct distance to the final per-route list.
     """
-    distinct = _routed_distances(raw).distinct()
-    per_route = distinct.groupBy(*ROUTE).agg(
-        F.array_sort(F.collect_list("distance")).alias("distances"),
+    return _sets(_routed_distances(raw).distinct())
+
+
+def _sets(distances: DataFrame) -> DataFrame:
+    per_route = distances.groupBy(*ROUTE).agg(
+        F.array_sort(F.collect_set("distance")).alias("distances"),
         F.bool_or(F.col("distance").isNull()).alias("has_missing"),
     )
     return per_route.select(
@@ -103,24 +103,34 @@ def routes_missing_distance(raw: DataFrame) -> DataFrame:
     return route_distance_sets(raw).where(F.col("has_missing"))
 
 
-def distance_audit(raw: DataFrame) -> DataFrame:
-    """The whole distance audit in one row.
+def route_distance_rows(raw: DataFrame) -> DataFrame:
+    """All that the audit counts: per route and distance text, the rows and those of flights flown.
 
-    One aggregate per route (rows without a route form their own null group)
-    feeds one global aggregate: extremes, missing counts, flown-without-distance
-    and the numbers of routes with several or missing distances.  Whether a
-    route has several values follows from its min, max and missing flag, so
-    no distinct count is needed.
+    Rows without a route form a group of their own, with null airports.
     """
     a, b = route_ends(clean_text("origin"), clean_text("dest"))
+    flown = F.coalesce(parse_int("cancelled") == 0, F.lit(False))
+    return raw.groupBy(a.alias("airport_a"), b.alias("airport_b"), "distance").agg(
+        F.count("*").alias("n_rows"), F.count_if(flown).alias("n_flown"))
+
+
+def distance_audit(raw: DataFrame) -> DataFrame:
+    """The whole distance audit in one row: see :func:`summarise_distances`."""
+    return summarise_distances(route_distance_rows(raw))
+
+
+def summarise_distances(rows: DataFrame) -> DataFrame:
+    """Extremes, missing distances and numbers of routes with several or missing ones, from :func:`route_distance_rows`.
+
+    Whether a route has several values follows from its smallest and largest one
+    and whether any is missing, so no distinct count is needed.
+    """
     d = _parsed_distance()
-    keyed = raw.select(a.alias("airport_a"), b.alias("airport_b"), d.alias("distance"),
-                       (parse_int("cancelled") == 0).alias("flown"))
-    per_route = keyed.groupBy(*ROUTE).agg(
-        F.max("distance").alias("hi"),
-        F.min("distance").alias("lo"),
-        F.count_if(F.col("distance").isNull()).alias("n_missing"),
-        F.count_if(F.col("distance").isNull() & F.coalesce("flown", F.lit(False))).alias("n_flown"),
+    per_route = rows.groupBy(*ROUTE).agg(
+        F.max(d).alias("hi"),
+        F.min(d).alias("lo"),
+        F.sum(F.when(d.isNull(), F.col("n_rows")).otherwise(0)).alias("n_missing"),
+        F.sum(F.when(d.isNull(), F.col("n_flown")).otherwise(0)).alias("n_flown"),
     )
     routed = F.col("airport_a").isNotNull()
     several = (F.col("lo") < F.col("hi")) | (F.col("lo").isNotNull() & (F.col("n_missing") > 0))
@@ -137,20 +147,21 @@ def distance_audit(raw: DataFrame) -> DataFrame:
 def write_distance_audit(raw: DataFrame, out_dir: str, preview: int = 10) -> DataFrame:
     """Run the distance audit and write its side outputs beside the summary.
 
-    Writes ``summary`` (one row), ``extremes`` (the two raw records) and the
-    first ``preview`` routes by key of each problem list, each as Parquet
-    under ``out_dir`` (which must not exist yet), and returns the summary read
-    back.
+    One pass over the flights writes ``route_distances``; from this small table
+    come ``summary`` (one row), the first ``preview`` routes by key of each problem
+    list, and the values whose raw records are fetched for ``extremes``.  All are
+    Parquet under ``out_dir``, which must not exist yet.  Returns the summary read back.
     """
-    summary = distance_audit(raw)
-    summary.write.mode("errorifexists").parquet(f"{out_dir}/summary")
-    distance_extremes(raw).write.mode("errorifexists").parquet(f"{out_dir}/extremes")
-    sets = route_distance_sets(raw)
-    sets.where(F.col("n_values") > 1).orderBy(*ROUTE).limit(preview).write.mode(
-        "errorifexists").parquet(f"{out_dir}/routes_multiple_preview")
-    sets.where(F.col("has_missing")).orderBy(*ROUTE).limit(preview).write.mode(
-        "errorifexists").parquet(f"{out_dir}/routes_missing_preview")
-    return raw.sparkSession.read.parquet(f"{out_dir}/summary")
+    spark = raw.sparkSession
+    route_distance_rows(raw).write.parquet(f"{out_dir}/route_distances")
+    rows = spark.read.parquet(f"{out_dir}/route_distances")
+    routed = rows.where(F.col("airport_a").isNotNull()).select(*ROUTE, _parsed_distance().alias("distance"))
+    outputs = {"summary": summarise_distances(rows), "extremes": distance_extremes(raw, rows)}
+    for name, problem in (("multiple", F.col("n_values") > 1), ("missing", F.col("has_missing"))):
+        outputs[f"routes_{name}_preview"] = _sets(routed).where(problem).orderBy(*ROUTE).limit(preview)
+    with ThreadPoolExecutor() as together:  # small jobs that don't depend on each other
+        list(together.map(lambda name: outputs[name].write.parquet(f"{out_dir}/{name}"), outputs))
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 # ---------------------------------------------------------------------------

@@ -66,6 +66,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return files.exists(success)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    files, place = _file_system(spark, path)
+    return [found.getPath().getName() for found in files.listStatus(place)] if files.exists(place) else []
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     files, place = _file_system(spark, target)
     files.mkdirs(place.getParent())

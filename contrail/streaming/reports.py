@@ -11,7 +11,7 @@ changed (update mode).  No watermark is set: a December flight filed with
 the next year still updates its week, so the state holds one row per key of
 the report, which grows with the calendar and the route network, not with
 the flights.  Changed rows go to a ``BatchLog``; the current report is each
-key's newest row.
+key's newest row, read from the log's last snapshot and the batches after it.
 """
 
 from __future__ import annotations
@@ -160,8 +160,9 @@ STREAM_REPORTS = {
 
 def update_report_stream(raw: DataFrame, report: str, out_dir: str) -> None:
     """Keep one report's running aggregate up to date from arriving raw records."""
-    _run(STREAM_REPORTS[report].build(type_flights(raw)), f"{out_dir}/_checkpoint",
-         _report_log(raw.sparkSession, report, out_dir).write)
+    spec, log = STREAM_REPORTS[report], _report_log(raw.sparkSession, report, out_dir)
+    _run(spec.build(type_flights(raw)), f"{out_dir}/_checkpoint",
+         lambda changed, number: log.write_changes(changed, number, spec.keys))
 
 
 def _report_log(spark: SparkSession, report: str, out_dir: str) -> BatchLog:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import audits, cancellations, distances, penalty, routes
 from contrail.sources.flights import RAW_COLUMNS, type_flights
@@ -123,6 +124,7 @@ def test_monthly_routes_and_busiest(typed):
 def test_audits(raw):
     assert audits.missing_distance_count(raw).first().n_missing == 4
     assert audits.flown_without_distance(raw).count() == 3
+    assert tuple(audits.distance_audit(raw).first()) == (400, 199, 4, 3, 2, 3)
     sets = as_dict(audits.route_distance_sets(raw).select("airport_a", "airport_b", "n_values"),
                    "airport_a", "airport_b")
     assert sets == {("AAA", "BBB"): 2, ("AAA", "CCC"): 1, ("AAA", "DDD"): 1, ("BBB", "CCC"): 3}
@@ -140,3 +142,15 @@ def test_empty_input(spark, raw):
     assert audits.missing_distance_count(empty).first().n_missing == 0
     assert audits.distance_extremes(empty).count() == 0
     assert cancellations.cancelled_pct_daily(type_flights(empty)).count() == 0
+
+
+def test_extremes_are_found_however_their_distance_is_written(raw):
+    """Rows made up for the test: the largest distance with a leading zero, a blank and as it is; none at all."""
+    longest = raw.where("distance = '400'")
+    written = [longest.withColumn("distance", F.lit(text)).withColumn("dep_time", F.lit(time))
+               for text, time in (("0400", "900"), (" 400", "901"), ("400 ", "830"))]
+    rows = raw.where("distance <> '400'").unionAll(written[0]).unionAll(written[1]).unionAll(written[2])
+    found = {r.extreme: r for r in audits.distance_extremes(rows).collect()}
+    assert (found["max"].distance_value, found["max"].distance, found["max"].dep_time) == (400, "400 ", "830")
+    assert found["min"].distance_value == 199
+    assert audits.distance_extremes(raw.where("distance = 'NA'")).count() == 0

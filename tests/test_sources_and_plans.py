@@ -163,6 +163,13 @@ def test_audit_delivers_extremes_and_problem_routes(spark, odd_dir, scratch):
         assert sorted((r.airport_a, r.airport_b) for r in found) == first
 
 
+def test_extremes_read_whole_rows_only_where_the_distance_may_match(spark, odd_dir):
+    found = audits.distance_extremes(jobs.raw_flights(spark, odd_dir)).where("extreme = 'max'")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = found._jdf.queryExecution().explainString(formatted)
+    assert plan.count("PushedFilters") == 1 and "LessThanOrEqual(distance," in plan
+
+
 def test_route_distances_are_moved_to_the_flights(spark, odd_dir):
     plan = _plan(jobs.impute_distance(spark, odd_dir))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

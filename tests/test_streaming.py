@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import oracle
 import pytest
+from contrail.operators.distances import delay_halved_pct_by_distance
 from contrail.plans import jobs
+from contrail.sources.flights import type_flights
+from contrail.streaming import batchlog
 from contrail.streaming import jobs as stream_jobs
+from contrail.streaming import reports as streams
 from contrail.streaming.batchlog import BatchLog
 
 STREAMS = [
@@ -68,3 +74,30 @@ def test_line_stream_matches_batch_for_a_file_and_a_folder(spark, odd_dir, scrat
     jobs.flight_lines(spark, odd_dir).repartition(3).write.parquet(f"{scratch}/flight_lines.parquet")
     for tables in (odd_dir, scratch):
         assert oracle.spark_rows(stream_jobs.flight_lines_stream_parse(spark, tables)) == want
+
+
+def test_a_report_is_read_from_its_last_snapshot_and_later_batches(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(batchlog, "SNAPSHOT_EVERY", 2)
+    tables, state = f"{scratch}/arriving", f"{scratch}/state"
+    for years in (range(1994, 1998), range(1998, 2001)):
+        _drop_files(spark, odd_dir, f"{tables}/flights.parquet", years)
+        stream = streams.read_flight_stream(spark, f"{tables}/flights.parquet", 1)
+        streams.update_report_stream(stream, "route_distance_counts", state)
+    got = streams.current_report(spark, "route_distance_counts", state)
+    raw = jobs.raw_flights(spark, odd_dir)
+    arrived = type_flights(raw.where(raw.source_file < "2001"))
+    assert oracle.spark_rows(got) == oracle.spark_rows(delay_halved_pct_by_distance(arrived))
+    assert sorted(name for name in os.listdir(f"{state}/changes/snapshots") if name.isdigit()) == ["1", "3", "5"]
+    folders = {file.split("/changes/")[1].split("/part-")[0].split("/attempt=")[0] for file in got.inputFiles()}
+    assert folders == {"snapshots/5", "data/batch=6"}
+
+
+def test_a_batch_run_again_after_its_snapshot_counts_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batchlog, "SNAPSHOT_EVERY", 1)
+    changes = [spark.createDataFrame(rows, "key string, n long") for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 5)])]
+    log = BatchLog(spark, scratch, changes[0].schema)
+    assert log.latest(["key"]).count() == 0
+    for number, rows in ((0, changes[0]), (1, changes[1]), (1, changes[1]), (2, changes[2])):
+        log.write_changes(rows, number, ["key"])
+    assert sorted(map(tuple, log.latest(["key"]).collect())) == [("a", 2), ("b", 1), ("c", 5)]
+    assert log.read().count() == 4
