@@ -15,16 +15,19 @@ from contrail.operators.keys import WEATHER_CODE
 from contrail.sources.flights import TYPED_FLIGHTS_CTE
 
 
-def cancelled_pct_daily(flights: DataFrame) -> DataFrame:
-    """Percentage of flights cancelled on each day.
+def cancelled_counts_daily(flights: DataFrame) -> DataFrame:
+    """Each day's cancelled flights (``n_cancelled``) and flights (``n_flights``).
 
     Counts rows with a real date and a cancelled flag of 0 or 1; repeated rows
-    count every time.  Columns: ``flight_date, cancelled_pct``.
+    count every time.
     """
     counted = flights.where(F.col("flight_date").isNotNull() & F.col("cancelled").isin(0, 1))
-    return counted.groupBy("flight_date").agg(
-        percent(F.sum("cancelled"), F.count(F.lit(1))).alias("cancelled_pct")
-    )
+    return counted.groupBy("flight_date").agg(F.sum("cancelled").alias("n_cancelled"), F.count(F.lit(1)).alias("n_flights"))
+
+
+def cancelled_pct_daily(flights: DataFrame) -> DataFrame:
+    """Percentage of flights cancelled on each day, from :func:`cancelled_counts_daily`."""
+    return cancelled_counts_daily(flights).select("flight_date", percent("n_cancelled", "n_flights").alias("cancelled_pct"))
 
 
 def weather_cancelled_counts_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:

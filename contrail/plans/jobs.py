@@ -26,7 +26,7 @@ from contrail.operators import (
     routes,
     sampling,
 )
-from contrail.plans import bundle, ingest
+from contrail.plans import bundle, ingest, refresh
 from contrail.session import fresh_dir, work_dir
 from contrail.sources import airports as airport_source
 from contrail.sources import flights as flight_source
@@ -400,7 +400,7 @@ def custom_keyed_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_flights(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
-    return sampling.sample_flights(raw_flights(spark, tables_dir), n, seed)
+    return sampling.sample_flight_table(spark, f"{tables_dir}/flights.parquet", n, seed)
 
 
 # Report files and the bundle
@@ -432,6 +432,14 @@ def report_bundle_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bundle.report_lines(spark, _bundle_dir(spark, tables_dir, "report_bundle"))
 
 
+def report_refresh_by_file(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The five reports after each yearly file, as the changes it made.
+
+    With the ``state_dir`` of an earlier run only the files that arrived since are read.
+    """
+    return refresh.refresh_reports(raw_flights(spark, tables_dir), state_dir or fresh_dir(spark, "report_refresh"))
+
+
 def report_rules_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparison.report_rules_comparison(typed_flights(spark, tables_dir))
 

@@ -43,14 +43,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark, name)}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
 
     Later plans start from the files, so nothing upstream runs twice, a lost
-    executor costs nothing, and the planner knows the table's real size.
+    executor costs nothing, and the planner knows the table's real size.  With
+    columns to partition by, filters on these read only the files they name.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

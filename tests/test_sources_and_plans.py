@@ -13,6 +13,7 @@ from contrail.operators import audits, cancellations, penalty, sampling
 from contrail.plans import bundle, jobs
 from contrail.sources import flights, reports
 from contrail.sources.flights import FIELD_NAMES, RAW_COLUMNS
+from pyspark.sql import functions as F
 
 
 def test_yearly_csv_files_read_by_position(spark, odd_dir, scratch):
@@ -56,6 +57,27 @@ def test_sample_is_exact_size_without_replacement_and_repeatable(spark, odd_dir)
     assert sampling.sample_flights(raw.limit(3), 5).count() == 3
 
 
+def test_sample_by_position_opens_only_the_files_it_needs(spark, odd_dir, scratch):
+    raw, path = jobs.raw_flights(spark, odd_dir), f"{scratch}/flights.parquet"
+    raw.repartition(9).write.parquet(path)
+    found = sampling.sample_flight_table(spark, path, 2, seed=3)
+    first, copies = oracle.spark_rows(found), Counter(oracle.spark_rows(raw))
+    assert len(first) == 2 and not Counter(first) - copies
+    assert first == oracle.spark_rows(sampling.sample_flight_table(spark, path, 2, seed=3))
+    every = sampling.sample_flight_table(spark, path, 10**6)
+    assert Counter(oracle.spark_rows(every)) == copies
+    same = F.xxhash64(*RAW_COLUMNS).alias("same")
+    places = spark.read.parquet(path).select(same, F.col("_metadata.file_name").alias("name"))
+    needed = {row.name for row in places.join(found.select(same), "same").collect()}
+    for name in os.listdir(path):
+        if name.endswith(".parquet") and name not in needed:
+            with open(f"{path}/{name}", "r+b") as file:  # made unreadable for the test
+                file.truncate(10)
+    assert oracle.spark_rows(found) == first
+    raw.where("false").write.parquet(f"{scratch}/none")
+    assert sampling.sample_flight_table(spark, f"{scratch}/none").count() == 0
+
+
 def test_report_csv_round_trip_is_exact(spark, odd_dir, scratch):
     daily = jobs.cancelled_pct_daily(spark, odd_dir)
     back = reports.report_csv_roundtrip(daily, f"{scratch}/cfpd",
