@@ -24,6 +24,8 @@ MIN_BYTES = 100
 ANCHOR_BYTES = 16
 #: Strings of the minimum length hold this many possible anchors; the one with the smallest hash is theirs.
 CHOICES = MIN_BYTES - ANCHOR_BYTES + 1
+#: A string of the minimum length has at least so many bytes on one side of its anchor.
+BESIDE = (MIN_BYTES - ANCHOR_BYTES) // 2
 #: Pieces of one anchor that are compared at once, and bytes gathered before a transform is built.
 BLOCK_PIECES, SHARD_BYTES = 1 << 14, 1 << 18
 
@@ -132,6 +134,30 @@ def later_strings(contents: list[bytes], documents: np.ndarray, starts: np.ndarr
     return later[first] >> 36, later[first] & ((1 << 36) - 1), later[last[: len(first)]] & ((1 << 36) - 1)
 
 
+def may_share(contents: list[bytes], anchors: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which pieces may share a string of the minimum length with another piece of their group.
+
+    Such a string holds the anchor, and at least ``BESIDE`` bytes before or after
+    it.  A piece whose bytes on both sides are like no other's is done.
+    """
+    text, sizes = np.frombuffer(b"".join(contents), np.uint8), np.array([len(content) for content in contents])
+    ends = np.cumsum(sizes)
+    up, down = _POWERS.of(len(text) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[text] * up[:-1])])
+    grams = mixed((sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * down[: len(text) - ANCHOR_BYTES + 1])
+    piece = np.repeat(np.arange(len(sizes)), sizes)[: len(grams)]
+    found = np.flatnonzero(grams == anchors[piece])
+    at = found[np.unique(piece[found], return_index=True)[1]]
+    shared = np.zeros(len(sizes), bool)
+    for low in (at - BESIDE, at + ANCHOR_BYTES):
+        whole = np.flatnonzero((low >= ends - sizes) & (low + BESIDE <= ends))
+        start = low[whole]
+        beside = mixed((sums[start + BESIDE] - sums[start]) * down[start]) + groups[whole].astype(np.uint64) * _VALUES[0]
+        _, first, times = np.unique(beside, return_inverse=True, return_counts=True)
+        shared[whole[times[first] > 1]] = True
+    return shared
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc (id and tag of the text, ordered like the ids) and text of each distinct document."""
     text = F.coalesce("text", F.lit(""))
@@ -151,19 +177,28 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         document, first, last = later_strings(list(rows["content"]), number, rows["start"].to_numpy())
         return documents.iloc[document].assign(start=first, end=last + MIN_BYTES)
 
+    def compare(rows: pd.DataFrame, heads: np.ndarray) -> Iterator[pd.DataFrame]:
+        """Whole groups, which begin at row 0 and at ``heads``."""
+        group = np.searchsorted(heads, np.arange(len(rows)), "right")
+        shared = may_share(rows["content"].to_list(), rows["anchor"].to_numpy().view(np.uint64), group)
+        rows, group = rows[shared], group[shared]
+        if len(rows):
+            new = np.flatnonzero(np.diff(group)) + 1
+            shard = np.cumsum(rows["content"].str.len().to_numpy())[new - 1] // SHARD_BYTES
+            cuts = [0, *new[np.diff(shard, prepend=0) > 0], len(rows)]
+            yield from (flush(rows.iloc[low:high]) for low, high in zip(cuts, cuts[1:]))
+
     names, rest = ["anchor", "low", "high"], None
     for batch in batches:
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         keys = rows[names].to_numpy()
         heads = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         if len(heads):  # the last group may go on in the next batch
-            shard = np.cumsum(rows["content"].str.len())[heads - 1] // SHARD_BYTES
-            cuts = [0, *heads[:-1][np.diff(shard) > 0], heads[-1]]
-            yield from (flush(rows.iloc[low:high]) for low, high in zip(cuts, cuts[1:], strict=False))
+            yield from compare(rows.iloc[: heads[-1]], heads[:-1])
             rows = rows.iloc[heads[-1] :]
         rest = rows
-    if rest is not None:
-        yield flush(rest)
+    if rest is not None and len(rest):
+        yield from compare(rest, np.empty(0, np.int64))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from contrail.llm.repeats import common_prefixes, remove_repeats
+from contrail.llm.repeats import common_prefixes, may_share, pieces, remove_repeats
 
 
 def kept_by_scan(rows):
@@ -54,3 +54,22 @@ def test_texts_of_one_id_stay_apart(documents_of):
 def test_odd_rows(odd, empty, odd_documents):
     assert remove_repeats(odd).count() == len(odd_documents)
     assert remove_repeats(empty).count() == 0
+
+
+def test_pieces_dropped_before_the_comparison_share_nothing():
+    """Texts made up for the test: copies of parts of one passage, cut at random, among other words."""
+    pick = random.Random(9)
+    passage = "".join(pick.choices("abcdef ", k=300))
+    texts = ["".join(pick.choices("abcdef ", k=150)) for _ in range(200)]
+    for k in range(0, 200, 2):
+        start = pick.randrange(200)
+        texts[k] += passage[start : start + pick.choice([90, 99, 100, 101, 120])] + texts[k - 1]
+    cut = [(anchor, text.encode()[s : s + n]) for text in texts for anchor, _, s, n in zip(*pieces(text.encode()))]
+    cut = sorted(set(cut))
+    anchors, group = np.unique(np.array([anchor for anchor, _ in cut]), return_inverse=True)
+    kept = may_share([content for _, content in cut], anchors[group], group)
+    for k, (anchor, content) in enumerate(cut):
+        strings = {content[i : i + 100] for i in range(len(content) - 99)}
+        shares = any(other == anchor and j != k and any(text[i : i + 100] in strings for i in range(len(text) - 99)) for j, (other, text) in enumerate(cut))
+        assert kept[k] or not shares
+    assert 0 < kept.sum() < len(cut)
