@@ -9,12 +9,15 @@ reads and the casts run inside generated code.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import civil_date, clean_text, parse_int, trimmed
+from contrail.session import materialize
+from contrail.sources import csv_records
 
 # The 29 flight fields in the column order of the yearly CSV files, with
 # their types after parsing.
@@ -144,25 +147,32 @@ def read_flight_csv_by_header(spark: SparkSession, paths: str | Iterable[str],
     breaks.  ``source_file`` is the file's name, or the value in the path where
     the files lie in ``source_file=...`` folders.  Files without a header line
     give no rows.
+
+    Large files are read in blocks, by several tasks.  A first pass looks for
+    headers and counts each block's quotes, which tell whether the next block
+    begins within a value; the second puts lines together to records.
     """
-    places = [f"field_{k}" for k in range(len(names))]
-    rows = (
-        spark.read.schema(", ".join(f"{place} string" for place in places))
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv([paths] if isinstance(paths, str) else list(paths))
+    lines = csv_records.read_blocks(spark, paths)
+    source = "source_file" if "source_file" in lines.columns else "_metadata.file_name"
+    lines = lines.withColumn("source", F.col(source))
+    wanted = [name.lower() for name in names]
+    fields = F.transform(F.split("value", ","), lambda field: trimmed(F.replace(F.lower(field), F.lit('"'), F.lit(""))))
+    may_be = reduce(Column.__and__, [F.contains(F.lower("value"), F.lit(name)) for name in sorted(wanted, key=len)[-2:]])
+    is_header = F.when(may_be, F.sort_array(fields) == F.array(*map(F.lit, sorted(wanted)))).otherwise(False)
+    places = {f"place_{k}": F.when(is_header, F.array_position(fields, name) - 1) for k, name in enumerate(wanted)}
+    blocks = materialize(
+        lines.groupBy("file", "start", "source").agg(
+            F.sum("quotes").alias("quotes"), *[F.max(place).cast("int").alias(name) for name, place in places.items()]),
+        "csv-blocks",
     )
-    source = "source_file" if "source_file" in rows.columns else "_metadata.file_name"
-    rows = rows.select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"),
-                       F.col(source).alias("source_file"))
-    lowered = F.transform("fields", lambda field: F.lower(trimmed(field)))
-    is_header = F.sort_array(lowered) == F.array(*[F.lit(name) for name in sorted(n.lower() for n in names)])
-    headers = rows.where(is_header).groupBy("file").agg(F.first(lowered).alias("header"))
-    records = rows.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
-    return records.select(
-        *[F.get("fields", (F.array_position("header", name.lower()) - 1).cast("int")).alias(field)
-          for field, name in zip(FIELD_NAMES, names, strict=True)],
-        "source_file",
+    headers = blocks.groupBy("file", "source").agg(*[F.max(name).alias(name) for name in places]).where("place_0 IS NOT NULL")
+    records = csv_records.join_lines(lines.where(~is_header), blocks)
+    columns = ", ".join(f"field_{k} string" for k in range(len(names)))
+    values = F.from_csv("record", F.lit(columns), {"escape": '"'})
+    values = records.select("file", F.array(*[values[f"field_{k}"] for k in range(len(names))]).alias("fields"))
+    return values.join(headers, "file").select(
+        *[F.get("fields", place).alias(field) for field, place in zip(FIELD_NAMES, places, strict=True)],
+        F.col("source").alias("source_file"),
     )
 
 
