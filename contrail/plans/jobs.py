@@ -25,6 +25,7 @@ from contrail.operators import (
     quality,
     routes,
     sampling,
+    service,
 )
 from contrail.plans import bundle, ingest, refresh
 from contrail.session import fresh_dir, work_dir
@@ -347,6 +348,25 @@ def distance_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.write_distance_audit(raw_flights(spark, tables_dir), fresh_dir(spark, "distance_audit"))
 
 
+# Service
+
+
+def airport_disruptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.airport_disruptions(raw_flights(spark, tables_dir))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.missed_connections(raw_flights(spark, tables_dir))
+
+
+def route_service_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.route_service_spans(monthly_routes(spark, tables_dir))
+
+
+def flight_summary_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.flight_summary_levels(typed_flights(spark, tables_dir))
+
+
 # Estimates
 
 
