@@ -8,6 +8,7 @@ leftmost match is followed to its longest end, and the search goes on behind it.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,13 +27,15 @@ class Rule:
 
     With ``tail``, it is the shortest run of value characters at the match's end
     instead: the number of places where the match could have ended.  A match
-    that is too short is dropped, but still uses up its text.
+    that is too short is dropped, but still uses up its text.  ``rest`` is an
+    expression for what belongs to the secret behind the match, if it is there.
     """
 
     kind: str
     pattern: str
     least: int = 1
     tail: bool = False
+    rest: bytes = b""
 
 
 BASE_RULES = (
@@ -46,11 +49,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-#: Credentials with a fixed, public prefix: signed web tokens, repository tokens and private key headers.
+_BREAK = rb"(?:\s|\\[rn])"  # line breaks are often written as \n, or lost
+_CODE = rb"[A-Za-z0-9+/=]"
+#: What follows the first line of a private key: two kinds of settings, long lines of code, a shorter one, the last line.
+KEY_LINES = (
+    rb"(?:" + _BREAK + rb"++(?:Proc-Type|DEK-Info): [\w, -]++)*+(?:(?:" + _BREAK + rb"++" + _CODE + rb"{16,}+)++"
+    rb"(?:" + _BREAK + rb"++" + _CODE + rb"{1,15}+(?=" + _BREAK + rb"*+-----END|[\r\n]|\\[rn]|\Z))?+)?+"
+    rb"(?:" + _BREAK + rb"*+-----END [A-Z ]*PRIVATE KEY-----)?+"
+)
+#: Credentials with a fixed, public prefix: signed web tokens, repository tokens and whole private keys.
 MORE_RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=40),
     Rule("repo", r"gh[oprsu]_[A-Za-z0-9]+", least=40),
-    Rule("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
 )
 RULES = BASE_RULES + MORE_RULES
 
@@ -66,6 +77,7 @@ class Scanner:
         starts = compile_patterns(patterns, backwards=True, anywhere=True)
         self._classes = starts.byte_class.tobytes()
         self._rows = self._linked(starts)
+        self._rests = [re.compile(rule.rest) for rule in rules]
         self._ends = [self._plain(compile_patterns([pattern])) for pattern in patterns]
 
     @staticmethod
@@ -98,6 +110,7 @@ class Scanner:
             for start, bits in reversed(marks):
                 if bits >> number & 1 and start >= free:
                     free, places = self._longest(number, data, start)
+                    free = self._rests[number].match(data, free).end()
                     if (places if rule.tail else free - start) >= rule.least:
                         spans.append((start, number, free))
         return sorted(spans)

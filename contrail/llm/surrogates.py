@@ -107,6 +107,10 @@ _PARTICLE = re.compile(rf"{_PARTICLES}\Z")
 def names_in(capitals: str, starts_sentence: bool) -> Iterator[tuple[int, int]]:
     """Where personal names lie in a run of capitalised words: known given names with what follows them, and family names."""
     words = [(match.start(), match.end(), _plain(match[0].rstrip("."))) for match in re.finditer(rf"[{_UPPER}]\S*", capitals)]
+    long_word, after = [0] * len(words), len(words)  # the next word that is no initial, from behind
+    for k in reversed(range(len(words))):
+        long_word[k] = after
+        after = k if len(words[k][2]) > 1 else after
     k = 0
     while k < len(words):
         start, end, word = words[k]
@@ -119,7 +123,7 @@ def names_in(capitals: str, starts_sentence: bool) -> Iterator[tuple[int, int]]:
             while following < len(words) and words[following][2] in FAMILY:
                 following += 1
         elif word not in FAMILY:
-            family = next((j for j in range(following, len(words)) if len(words[j][2]) > 1), len(words))
+            family = long_word[k]
             if family == len(words) or words[family][2] not in FAMILY or (k == 0 and starts_sentence and len(word) > 1):
                 k += 1
                 continue
@@ -200,6 +204,9 @@ class Surrogates:
         if kind == "phone":
             country, digits = digits[:-10], digits[-10:]
             return _refilled(entity, country + self._formed(kind, digits))
+        if kind == "iban":
+            body = self._formed(kind, digits[4:])
+            return _refilled(entity, digits[:2] + _bank_check(digits[:2], body) + body)
         if kind == "card" and _check_digit(digits[:-1]) == digits[-1]:
             body = self._formed(kind, digits[:-1])
             return _refilled(entity, body + _check_digit(body))
@@ -259,6 +266,12 @@ def _check_digit(digits: str) -> str:
     return str(-sum(value // 10 + value % 10 for value in values) % 10)
 
 
+def _bank_check(country: str, account: str) -> str:
+    """Check digits of an international bank account number."""
+    number = "".join(str(int(letter, 36)) for letter in f"{account}{country}00")
+    return f"{98 - int(number) % 97:02d}"
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates for all personal data, and the kinds replaced, in order.
 

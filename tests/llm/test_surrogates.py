@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import time
 from itertools import product
 
 from contrail.llm.surrogates import NAMES, Surrogates, replace_personal_data
@@ -51,6 +52,23 @@ def test_names_in_any_script_change():
     assert surrogates.surrogate("phone", "٠١٧-٥٥٥-٧٧١٣") != "٠١٧-٥٥٥-٧٧١٣"
 
 
+def test_bank_accounts_keep_their_country_and_pass_their_check():
+    # numbers made up for documentation
+    for account in ("DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"):
+        new, kinds = Surrogates("key").replace(f"to {account}.")
+        found = new.removeprefix("to ").rstrip(".")
+        letters = found.replace(" ", "")
+        assert kinds == ["iban"] and found != account and found[:2] == account[:2] and len(found) == len(account)
+        assert int("".join(str(int(letter, 36)) for letter in letters[4:] + letters[:4])) % 97 == 1
+
+
+def test_long_runs_of_capitals_take_no_longer_per_letter():
+    start = time.perf_counter()
+    text = "A C G T " * 20_000
+    assert Surrogates("key").replace(text) == (text, [])
+    assert time.perf_counter() - start < 20
+
+
 def test_odd_rows(odd, empty, odd_documents):
     rows = replace_personal_data(odd, "key").collect()
     assert sorted(str((r["doc_id"], r["text"])) for r in rows) == sorted(str(row[:2]) for row in odd_documents)
