@@ -18,6 +18,8 @@ from contrail.llm.text import WORD
 from contrail.session import materialize
 
 SYMBOL = "[#*$%&|<>]"
+#: Seconds below which differences between running times say nothing.
+LEAST_COST = 0.002
 
 
 @dataclass(frozen=True)
@@ -87,21 +89,32 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_rules(measured: DataFrame, rules: tuple[QualityRule, ...] = RULES) -> list[QualityRule]:
+def order_rules(measured: DataFrame, rules: tuple[QualityRule, ...] = RULES, runs: int = 4) -> list[QualityRule]:
     """``rules`` by estimated rejections per second over the sample ``measured``, best first.
 
-    The time is that of a second run, after Spark has compiled the rule.
+    A rule's cost is its shortest time in some ``runs`` less that of a condition
+    without work, so that starting a job doesn't count.  Among rules that reject
+    nothing, cheap ones come first.
     """
     sample = materialize(measured, "rule-sample")
-    value = {}
-    for rule in rules:
-        share = F.avg(F.coalesce(F.expr(rule.fails), F.lit(False)).cast("double"))
-        for _ in range(2):
+
+    def timed(fails: str) -> tuple[float, float]:
+        """Shortest time in seconds, and the share of rows for which ``fails`` is true."""
+        share, times = F.avg(F.coalesce(F.expr(fails), F.lit(False)).cast("double")), []
+        for _ in range(runs):
             began = time.perf_counter()
             rejected = sample.agg(share).first()[0] or 0.0
-            seconds = time.perf_counter() - began
-        value[rule.name] = rejected / seconds
-    return sorted(rules, key=lambda rule: -value[rule.name])
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    timed("false")  # the first job also pays for loading code
+    idle, _ = timed("false")
+    rank = {}
+    for rule in rules:
+        seconds, rejected = timed(rule.fails)
+        cost = max(seconds - idle, LEAST_COST)
+        rank[rule.name] = (-rejected / cost, cost)
+    return sorted(rules, key=lambda rule: rank[rule.name])
 
 
 def first_failed(rules: list[QualityRule]) -> Column:

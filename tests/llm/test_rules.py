@@ -32,3 +32,10 @@ def test_verdicts(documents_of, empty):
 def test_rules_that_reject_more_come_first(spark):
     rules = (QualityRule("never", "id < 0"), QualityRule("often", "id % 2 = 0"))
     assert [rule.name for rule in order_rules(spark.range(500), rules)] == ["often", "never"]
+
+
+def test_of_rules_that_reject_alike_the_cheap_one_comes_first(spark):
+    texts = spark.range(3000).selectExpr("id", "repeat(concat('word', id, ' '), 400) as text")
+    dear = QualityRule("dear", "regexp_count(text, '(a|o)[^d]*d[0-9]+ ') > 0 and id % 2 = 0")
+    cheap = QualityRule("cheap", "id % 2 = 0")
+    assert [rule.name for rule in order_rules(texts, (dear, cheap))] == ["cheap", "dear"]
