@@ -39,3 +39,16 @@ def test_few_or_no_vectors(spark):
     found = search.top_k(table(spark, vectors), F.col("vec_id") % 20 == 0)
     assert sorted(map(tuple, found.collect())) == expected(vectors, 20)
     assert search.top_k(table(spark, []), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_stay_away_from_cells_that_cannot_hold_their_partners(spark, monkeypatch):
+    monkeypatch.setattr(search, "CANDIDATE_BLOCK", 100)
+    travelled = []
+    route = search.visits
+    monkeypatch.setattr(search, "visits", lambda *sides: travelled.append(route(*sides)) or travelled[-1])
+    draw = np.random.default_rng(5)
+    centres = np.eye(10, 32) * 3
+    vectors = [(i, (centres[i % 10] + draw.normal(size=32) * 0.05).tolist()) for i in range(2000)]
+    found = search.top_k(table(spark, vectors), F.col("vec_id") % 20 == 0, k=5)
+    assert sorted(map(tuple, found.collect())) == expected(vectors, 5)
+    assert travelled[0].count() < 100 * 20 / 4
