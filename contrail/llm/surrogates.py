@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -64,6 +65,10 @@ _GIVEN = frozenset(name for names in NAMES for name in names)
 TITLES = r"Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Señora?|Madame|Monsieur|Г-н|Г-жа"
 #: Words that announce a name.
 CUES = r"[Mm]y name is|[Nn]amed|[Nn]ame:|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+#: Endings that tell the gender of a family name; they stay, so a couple's names still belong together.
+GENDERED = re.compile(r"(?<=\w\w)(?:ов|ова|ев|ева|ёв|ёва|ин|ина|ын|ына|ский|ская|цкий|цкая|ova|ová|eva|evá|ski|ska|ská|cki|cka|cká)\Z")
+#: Country calling codes of one and two digits; all others have three.
+CALLING_CODES = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _PARTICLES = r"(?:(?:von|van|der|den|de|del|della|di|da|la|le|du|dos|bin|ibn|al|el|ten|ter|zu)[ ])*"
 
 
@@ -82,6 +87,7 @@ _more = rf"[{_LETTER}]*+(?:['’-][{_UPPER}{_CASELESS}][{_LETTER}]*+)*+"
 _end = rf"(?![\w{_LETTER}]|[\w.%+-]{{0,64}}@)"
 _capital = rf"(?!(?:{TITLES})\b)[{_UPPER}](?:\.|{_more}{_end})"
 _name = rf"{_PARTICLES}(?:{_capital}|[{_CASELESS}]{_more}{_end})"
+_HEX = "[0-9A-Fa-f]"
 ENTITY = re.compile(
     rf"""
     (?P<email>(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{{2,}})
@@ -90,8 +96,12 @@ ENTITY = re.compile(
         (?P<card>\d{{4}}(?:[ -]?\d{{4}}){{3}}|\d{{13,19}})
         |(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d))
         |(?P<phone>(?:\+?\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)|\d{{3}})[ .-]?\d{{3}}[ .-]?\d{{4}})
+        |(?P<abroad>\+[1-9](?:[ ()./-]{{0,2}}\d){{7,14}})
+        |(?P<trunk>(?!\d\d(?P<dot>[./-])\d\d(?P=dot)\d{{4}})(?=(?:[ ./-]?\d){{9}})0\d{{1,4}}[ ./-]\d{{2,8}}(?:[ .-]\d{{2,4}}){{0,3}})
         |(?P<number>\d{{3}}-?\d\d-?\d{{4}})
     )(?!\w|\.\d)
+    |(?<![\w:])(?=[A-Fa-f:]*\d)(?=(?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}}(?![\w:]))
+        (?P<ipv6>(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{1,6}}(?::{_HEX}{{1,4}}){{1,6}})(?![\w:])
     |(?<!\w)(?:
         (?:{TITLES})\.?[ ](?:(?:{TITLES})\.?[ ])*(?P<titled>(?:{_name}|[{_LETTER}]{{2,}}+{_end})(?:[ ]{_name})*)
         |(?:{CUES.replace(" ", "[ ]")})[ ](?P<announced>{_name}(?:[ ]{_name})*)
@@ -100,6 +110,8 @@ ENTITY = re.compile(
     """,
     re.X,
 )
+#: Groups of ``ENTITY`` that are other forms of one kind.
+KINDS = {"abroad": "phone", "trunk": "phone"}
 _PART = re.compile(rf"[{_LETTER}]+")
 _PARTICLE = re.compile(rf"{_PARTICLES}\Z")
 
@@ -195,15 +207,21 @@ class Surrogates:
             # letter case doesn't tell mailboxes apart; the ending stays a real one
             name, _, ending = entity.rpartition(".")
             return _cased(self._formed(kind, name.lower()), name) + f".{ending}"
+        if kind == "ipv6":
+            return self._address(entity)
         if kind in ("surname", "family"):
-            found = self._formed("surname", entity)
-            while found in self.given:  # taken by a given name: go on along the cycle
-                found = self._formed("surname", found)
-            return found
+            ending = GENDERED.search(entity)
+            stem, ending = (entity[: ending.start()], ending[0]) if ending else (entity, "")
+            stem = self._formed("surname", stem)
+            # taken by a given name or a name with such an ending: go on along the cycle
+            while stem + ending in self.given or (not ending and GENDERED.search(stem)):
+                stem = self._formed("surname", stem)
+            return stem + ending
         digits = re.sub(r"\W", "", entity)
         if kind == "phone":
-            country, digits = digits[:-10], digits[-10:]
-            return _refilled(entity, country + self._formed(kind, digits))
+            country = CALLING_CODES.match(digits)[0] if entity[0] == "+" else digits[:-10] if digits[0] != "0" else ""
+            own = digits[len(country) :].lstrip("0") or digits  # dialled with a zero only within the country
+            return _refilled(entity, digits[: len(digits) - len(own)] + self._formed(kind, own))
         if kind == "iban":
             body = self._formed(kind, digits[4:])
             return _refilled(entity, digits[:2] + _bank_check(digits[:2], body) + body)
@@ -212,6 +230,16 @@ class Surrogates:
             return _refilled(entity, body + _check_digit(body))
         return _refilled(entity, self._formed(kind, digits))
 
+    def _address(self, entity: str) -> str:
+        """Another IPv6 address with zeros in the same places, shortened if ``entity`` is."""
+        groups = [int(group, 16) for group in IPv6Address(entity).exploded.split(":")]
+        used = [k for k, group in enumerate(groups) if group]
+        for k, value in zip(used, self.permuted(f"ipv6{used}", [groups[k] - 1 for k in used], [0xFFFF] * len(used)), strict=True):
+            groups[k] = value + 1
+        address = ":".join(f"{group:x}" for group in groups)
+        address = str(IPv6Address(address)) if "::" in entity else address
+        return address.upper() if entity.isupper() else address
+
     def _name(self, name: str, kind: str) -> tuple[str, list[str]]:
         """``name`` with a surrogate for each of its words, and their kinds."""
         kinds = []
@@ -230,17 +258,17 @@ class Surrogates:
         """``text`` with surrogates for its entities, and their kinds."""
         parts, kinds, done = [], [], 0
         for match in ENTITY.finditer(text):
-            kind, entity = match.lastgroup, match[match.lastgroup]
-            start = match.start(kind)
+            group, entity = match.lastgroup, match[match.lastgroup]
+            start, kind = match.start(group), KINDS.get(group, group)
             if kind == "capitals":
                 before = text[max(0, start - 2) : start].rstrip(" ")
                 found = [(start + low, start + high, "family") for low, high in names_in(entity, not before or before[-1] in ".!?:\n")]
             elif kind in ("titled", "announced"):
-                found = [(start, match.end(kind), "surname" if kind == "titled" else "family")]
+                found = [(start, match.end(group), "surname" if kind == "titled" else "family")]
             else:
                 parts += [text[done:start], self.surrogate(kind, entity)]
                 kinds.append(kind)
-                done = match.end(kind)
+                done = match.end(group)
                 continue
             for low, high, name_kind in found:
                 name, name_kinds = self._name(text[low:high], name_kind)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 import time
+from ipaddress import IPv6Address
 from itertools import product
 
 from contrail.llm.surrogates import NAMES, Surrogates, replace_personal_data
@@ -62,6 +63,39 @@ def test_bank_accounts_keep_their_country_and_pass_their_check():
         assert int("".join(str(int(letter, 36)) for letter in letters[4:] + letters[:4])) % 97 == 1
 
 
+def test_phone_numbers_of_other_countries():
+    # invented numbers
+    surrogates = Surrogates("key")
+    for number in ("+49 30 1234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "06 12 34 56 78", "+33 6 12 34 56 78", "+420 601 123 456", "030 1234567", "06.12.34.56.78"):
+        new, kinds = surrogates.replace(f"Call {number}, or not")
+        found = new.removeprefix("Call ").removesuffix(", or not")
+        assert kinds == ["phone"] and found != number and re.sub(r"\d", "0", found) == re.sub(r"\d", "0", number), new
+        assert found[:3] == number[:3] or number[0] == found[0] == "0"
+    own, abroad = (re.sub(r"\D", "", surrogates.surrogate("phone", number)) for number in ("030 1234567", "+49 30 1234567"))
+    assert own[1:] == abroad[2:]
+    plain = "On 01.02.2024 and 01/02/2024, 0.123456789 of 10 000 000 or +5 points at 08:30:15"
+    assert surrogates.replace(plain) == (plain, [])
+
+
+def test_long_addresses():
+    surrogates = Surrogates("key")
+    new, kinds = surrogates.replace("from 2001:db8::1 or 2001:0db8:0:0:0:0:0:1, std::cout, Add::Bad, 10:20:30")
+    short, long = re.findall(r"[0-9a-f]+:[0-9a-f:]+(?= or|,)", new)[:2]
+    assert kinds == ["ipv6", "ipv6"] and IPv6Address(short) == IPv6Address(long) != IPv6Address("2001:db8::1") and "::" in short
+    assert new.endswith(", std::cout, Add::Bad, 10:20:30")
+
+
+def test_family_names_keep_the_ending_of_their_gender():
+    # invented persons
+    surrogates = Surrogates("key")
+    for man, woman, shared in (("Иванов", "Иванова", 2), ("Достоевский", "Достоевская", 4), ("Kowalski", "Kowalska", 3)):
+        his, hers = (surrogates.surrogate("surname", name) for name in (man, woman))
+        assert his != man and his[-2:] == man[-2:] and hers[-2:] == woman[-2:] and his[:-shared] == hers[: len(his) - shared]
+    letters = "аовеин"
+    names = ["".join(name) for name in product("ИО", *[letters] * 4)]
+    assert len({surrogates.surrogate("surname", name) for name in names}) == len(names)
+
+
 def test_long_runs_of_capitals_take_no_longer_per_letter():
     start = time.perf_counter()
     text = "A C G T " * 20_000
