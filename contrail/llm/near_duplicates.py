@@ -71,8 +71,9 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
 
 
 def _row_key() -> Column:
-    """Identifies a document by its id and text."""
-    return F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.col("text"))))
+    """Identifies a document by its id and text; nulls differ from all values."""
+    nulls = (F.col(name).isNull().cast("string") for name in ("doc_id", "text"))
+    return F.unhex(F.md5(F.concat_ws("|", *nulls, F.col("doc_id").cast("string"), F.col("text"))))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -220,7 +221,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, but only one document of each class of near duplicates."""
+    """``docs`` with all its columns, but only one document of each class of near duplicates.
+
+    Rows that repeat both id and text are one document, also if it has no words;
+    documents without words otherwise stay.  An empty table stays empty.
+    """
     kept = similarity_classes(docs).filter("keep").select(F.col("row_key").alias("kept_key")).distinct()
     same_row = Window.partitionBy("kept_key").orderBy(F.lit(0))
     found = docs.select(F.struct(*docs.columns).alias("document"), _row_key().alias("row_key")).join(kept, F.col("row_key") == F.col("kept_key"))

@@ -53,6 +53,12 @@ def test_one_document_of_each_class_stays(odd, empty):
     assert one_of_each_class(empty).count() == 0
 
 
+def test_documents_that_differ_only_in_nulls_stay_apart(documents_of):
+    rows = [(7, None, "s"), (None, "7", "s"), (7, "", "s"), (None, None, "s"), (7, None, "s")]
+    kept = one_of_each_class(documents_of(rows)).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, {row[:2] for row in rows}))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(101, 100), (5, 5)], "a long, b long")
     found = dict(components(edges).collect())
