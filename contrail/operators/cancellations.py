@@ -7,7 +7,7 @@ and task, so a hub airport or a busy day cannot overload one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import percent, route_ends, week_start
@@ -30,14 +30,7 @@ def cancelled_pct_daily(flights: DataFrame) -> DataFrame:
     return cancelled_counts_daily(flights).select("flight_date", percent("n_cancelled", "n_flights").alias("cancelled_pct"))
 
 
-def weather_cancelled_counts_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
-    """Weekly weather cancellations (``n_weather``) and flights (``n_flights``).
-
-    ``rule="code"`` counts rows whose code is exactly upper-case ``B``, whatever
-    the cancelled flag says.  ``rule="cancelled_and_code"`` counts a ``B`` or
-    ``b`` code only on a flight marked cancelled.  The denominator is every
-    row of the week.
-    """
+def _is_weather(rule: str) -> Column:
     code = F.col("cancellation_code")
     if rule == "code":
         weather = code == F.lit(WEATHER_CODE)
@@ -45,19 +38,33 @@ def weather_cancelled_counts_weekly(flights: DataFrame, rule: str = "code") -> D
         weather = (F.upper(code) == F.lit(WEATHER_CODE)) & (F.col("cancelled") == 1)
     else:
         raise ValueError(f"unknown weather rule {rule!r}")
+    return F.coalesce(weather, F.lit(False))
+
+
+def weather_cancelled_counts_by_rule(flights: DataFrame, **rules: str) -> DataFrame:
+    """Flights of each week (``n_flights``) and, per named rule, its weather cancellations under that name.
+
+    The rule ``"code"`` counts rows whose code is exactly upper-case ``B``, whatever
+    the cancelled flag says.  ``"cancelled_and_code"`` counts a ``B`` or
+    ``b`` code only on a flight marked cancelled.  The denominator is every
+    row of the week.
+    """
     weeks = flights.select(
         week_start("flight_date", "day_of_week").alias("week_start"),
-        F.coalesce(weather, F.lit(False)).alias("is_weather"),
+        *(_is_weather(rule).alias(name) for name, rule in rules.items()),
     ).where(F.col("week_start").isNotNull())
-    return weeks.groupBy("week_start").agg(
-        F.count_if("is_weather").alias("n_weather"), F.count(F.lit(1)).alias("n_flights")
-    )
+    return weeks.groupBy("week_start").agg(*(F.count_if(name).alias(name) for name in rules), F.count(F.lit(1)).alias("n_flights"))
+
+
+def weather_cancelled_counts_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
+    """Weekly weather cancellations (``n_weather``) by one rule, and flights (``n_flights``)."""
+    return weather_cancelled_counts_by_rule(flights, n_weather=rule)
 
 
 def weather_cancelled_pct_weekly(flights: DataFrame, rule: str = "code") -> DataFrame:
     """Weekly weather cancellations as a percentage of all flights of the week.
 
-    The rules are those of ``weather_cancelled_counts_weekly``.
+    The rules are those of ``weather_cancelled_counts_by_rule``.
     """
     return weather_cancelled_counts_weekly(flights, rule).select(
         "week_start", percent("n_weather", "n_flights").alias("weather_cancelled_pct")

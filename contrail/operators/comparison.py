@@ -11,14 +11,34 @@ from contrail.functions import percent
 from contrail.operators import cancellations, distances, penalty
 
 
-def _side(rows: DataFrame, report: str, side: str, key: Column, value: Column, numerator: str,
-          denominator: str | int) -> DataFrame:
-    """One report under one set of rules; its values are also kept as exact fractions."""
-    bottom = F.col(denominator) if isinstance(denominator, str) else F.lit(denominator)
-    return rows.select(
-        F.lit(report).alias("report"), key.alias("report_key"), F.lit(side).alias("side"),
-        F.struct(value.cast("double").alias("value"), F.col(numerator).cast("decimal(19,0)").alias("top"),
-                 bottom.cast("decimal(19,0)").alias("bottom")).alias("found"),
+def _found(value: Column, top: str | Column, bottom: str | Column) -> Column:
+    """A report's value, also as an exact fraction."""
+    top, bottom = (F.col(part) if isinstance(part, str) else part for part in (top, bottom))
+    return F.struct(value.cast("double").alias("value"), top.cast("decimal(19,0)").alias("top"), bottom.cast("decimal(19,0)").alias("bottom"))
+
+
+def _weather(flights: DataFrame) -> DataFrame:
+    weekly = cancellations.weather_cancelled_counts_by_rule(flights, default="code", alternate="cancelled_and_code")
+    sides = (_found(percent(side, "n_flights"), side, "n_flights").alias(side) for side in ("default", "alternate"))
+    return weekly.select(F.lit("pwcpw").alias("report"), F.col("week_start").cast("string").alias("report_key"), *sides)
+
+
+def _halved(flights: DataFrame) -> DataFrame:
+    counts = distances.route_distance_counts(flights)
+    group = F.coalesce(F.col("distance_group").cast("string"), F.lit("")).alias("report_key")
+    found = _found(percent("n_halved", "n_eligible"), "n_halved", "n_eligible")
+    default = distances.halved_counts_by_distance(counts).select(group, found.alias("default"))
+    alternate = distances.halved_counts_by_smallest_distance(counts).select(group, found.alias("alternate"))
+    return default.join(alternate, "report_key", "full").select(F.lit("pddhpg").alias("report"), "report_key", "default", "alternate")
+
+
+def _penalty(flights: DataFrame) -> DataFrame:
+    score, known = F.col("score"), F.coalesce("score", F.lit(0.0))
+    return penalty.airport_penalty_observed(flights).select(
+        F.lit("ppa").alias("report"),
+        F.concat_ws(",", F.col("week_start").cast("string"), "iata").alias("report_key"),
+        F.when(score.isNotNull(), _found(score, score * 2, F.lit(2))).alias("default"),
+        _found(known, known * 2, F.lit(2)).alias("alternate"),
     )
 
 
@@ -27,28 +47,11 @@ def report_rules_comparison(flights: DataFrame) -> DataFrame:
 
     Covers weekly weather cancellations, halved delays by distance group and the
     weekly airport penalty.  ``status`` says whether only one side has the key or
-    the values differ.  Both sides of a key meet in one aggregate; values are
-    compared as fractions, so rounding can neither hide nor invent a difference.
+    the values differ.  One aggregate per report counts by both sets of rules;
+    values are compared as fractions, so rounding can neither hide nor invent a
+    difference.
     """
-    week, group = F.col("week_start").cast("string"), F.coalesce(F.col("distance_group").cast("string"), F.lit(""))
-    sides = []
-    for side, rule in (("default", "code"), ("alternate", "cancelled_and_code")):
-        weekly = cancellations.weather_cancelled_counts_weekly(flights, rule)
-        sides.append(_side(weekly, "pwcpw", side, week, percent("n_weather", "n_flights"), "n_weather", "n_flights"))
-    halved = {
-        "default": distances.halved_counts_by_distance(distances.route_distance_counts(flights)),
-        "alternate": distances.halved_counts_by_route_group(flights),
-    }
-    for side, counts in halved.items():
-        sides.append(_side(counts, "pddhpg", side, group, percent("n_halved", "n_eligible"), "n_halved", "n_eligible"))
-    for side, unobserved in (("default", False), ("alternate", True)):
-        scores = penalty.airport_penalty_weekly(flights, include_unobserved=unobserved)
-        halves = scores.withColumn("half_points", F.col("score") * 2)
-        sides.append(_side(halves, "ppa", side, F.concat_ws(",", week, "iata"), F.col("score"), "half_points", 2))
-
-    both = reduce(DataFrame.unionAll, sides).groupBy("report", "report_key").agg(
-        *[F.max(F.when(F.col("side") == side, F.col("found"))).alias(side) for side in ("default", "alternate")]
-    )
+    both = reduce(DataFrame.unionAll, (report(flights) for report in (_weather, _halved, _penalty)))
     one, other = F.col("default.value"), F.col("alternate.value")
     differ = F.when(one.isNull() | other.isNull(), ~one.eqNullSafe(other)).otherwise(
         F.col("default.top") * F.col("alternate.bottom") != F.col("alternate.top") * F.col("default.bottom")

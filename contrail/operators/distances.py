@@ -107,6 +107,20 @@ def halved_counts_by_distance(counts: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_eligible") > 0)
 
 
+def halved_counts_by_smallest_distance(counts: DataFrame) -> DataFrame:
+    """Eligible and halved flights per distance group from per-(route, distance) counts.
+
+    Each route belongs wholly to the group of its smallest reported distance;
+    routes without a distance form the null group.
+    """
+    routes = counts.groupBy(*ROUTE).agg(
+        F.sum("n_halved").alias("n_halved"), F.sum("n_eligible").alias("n_eligible"), F.min("distance").alias("d")
+    )
+    return routes.groupBy(distance_group("d").alias("distance_group")).agg(
+        F.sum("n_halved").alias("n_halved"), F.sum("n_eligible").alias("n_eligible")
+    )
+
+
 def halved_pct_from_route_distance_counts(counts: DataFrame) -> DataFrame:
     """Finish the halved-delay report from per-(route, distance) counts."""
     return halved_counts_by_distance(counts).select(

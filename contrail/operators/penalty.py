@@ -70,6 +70,12 @@ def airport_penalty_weekly(flights: DataFrame, threshold: int = LATE_MINUTES,
     return terms.groupBy("week_start", "iata").agg(F.sum("term").alias("score"))
 
 
+def airport_penalty_observed(flights: DataFrame) -> DataFrame:
+    """Weekly penalty score of every airport with flights; null if none of its delays is known."""
+    terms = _terms(flights, LATE_MINUTES, ARRIVAL_WEIGHT, DEPARTURE_WEIGHT, include_unobserved=False)
+    return terms.groupBy("week_start", "iata").agg(F.sum("term").alias("score"))
+
+
 def airport_penalty_yearly_mean(weekly: DataFrame) -> DataFrame:
     """Mean weekly score per airport and calendar year of the week's Monday.
 

@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators import audits, cancellations, distances, penalty, routes
+from contrail.operators import audits, cancellations, comparison, distances, penalty, routes
 from contrail.sources.flights import RAW_COLUMNS, type_flights
 
 HEADER = ["year", "month", "day_of_month", "day_of_week", "arr_delay", "dep_delay", "origin",
@@ -154,3 +154,16 @@ def test_extremes_are_found_however_their_distance_is_written(raw):
     assert (found["max"].distance_value, found["max"].distance, found["max"].dep_time) == (400, "400 ", "830")
     assert found["min"].distance_value == 199
     assert audits.distance_extremes(raw.where("distance = 'NA'")).count() == 0
+
+
+def test_values_on_which_the_two_sets_of_rules_disagree(typed):
+    found = comparison.report_rules_comparison(typed).collect()
+    rounded = {tuple(None if v is None else round(v, 2) if isinstance(v, float) else v for v in row) for row in found}
+    assert rounded == {
+        ("pwcpw", "2003-06-02", "value", 28.57, 42.86),
+        ("pddhpg", "", "alternate_only", None, 0.0),
+        ("pddhpg", "2", "value", 100.0, 75.0),
+        ("pddhpg", "3", "default_only", 0.0, None),
+        ("ppa", "1993-12-27,CCC", "alternate_only", None, 0.0),
+        ("ppa", "2003-06-09,BBB", "alternate_only", None, 0.0),
+    }
