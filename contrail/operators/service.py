@@ -120,25 +120,30 @@ def flight_summary_levels(flights: DataFrame, threshold: int = LATE_MINUTES) ->
     """Traffic, cancellations and delays by period, carrier and departure airport, with totals at every level.
 
     A null in year, month, carrier or iata means a total over it; flights without a
-    value are left out of the levels that use it.
+    value are left out of the levels that use it.  Flights are first counted by delay
+    and routes listed once, so that only these counts are summed at every level.
     """
     a, b = route_ends("origin", "dest")
-    rows = flights.select("year", "month", "carrier", F.col("origin").alias("iata"), "cancelled", "arr_delay",
-                          F.when(a.isNotNull(), F.struct(a, b)).alias("route"))
-    keys = ["year", "month", "carrier", "iata"]
-    levels = [[*period, *carrier, *airport] for period, carrier, airport in
+    keys, counts = ["year", "month", "carrier", "iata"], ["n_flights", "n_cancelled"]
+    rows = flights.select("year", "month", "carrier", F.col("origin").alias("iata"), "cancelled", "arr_delay", a.alias("a"), b.alias("b"))
+    delays = rows.groupBy(*keys, "arr_delay").agg(
+        F.count("*").alias("n_flights"), F.count_if(F.col("cancelled") == 1).alias("n_cancelled"))
+    routes = rows.where("a IS NOT NULL").select(*keys, "a", "b").distinct()
+    values = delays.withColumns({"a": F.lit(None).cast("string"), "b": F.lit(None).cast("string")}).unionByName(
+        routes.withColumns({"arr_delay": F.lit(None).cast("int"), **{name: F.lit(0).cast("long") for name in counts}}))
+    levels = [[*period, *carrier, *airport, "arr_delay", "a", "b"] for period, carrier, airport in
               product(([], ["year"], ["year", "month"]), ([], ["carrier"]), ([], ["iata"]))]
-    summed = rows.groupingSets([[F.col(name) for name in level] for level in levels], *keys).agg(
-        F.count("*").alias("n_flights"),
-        F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
-        F.count_if(F.col("arr_delay") >= threshold).alias("n_late"),
-        F.percentile("arr_delay", 0.5).alias("median_arr_delay"),
-        F.count_distinct("route").alias("n_routes"),
-        *[F.grouping(name).alias(f"all_{name}") for name in keys],
-    )
+    level = [*keys, *[f"all_{name}" for name in keys]]
+    values = values.groupingSets([[F.col(name) for name in names] for names in levels], *keys, "arr_delay", "a", "b").agg(
+        *[F.sum(name).alias(name) for name in counts], *[F.grouping(name).alias(f"all_{name}") for name in keys])
     for name in keys:
-        summed = summed.where((F.col(f"all_{name}") == 1) | F.col(name).isNotNull())
-    return summed.drop(*[f"all_{name}" for name in keys])
+        values = values.where((F.col(f"all_{name}") == 1) | F.col(name).isNotNull())
+    return values.repartition(*level).groupBy(*level).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.coalesce(F.sum(F.when(F.col("arr_delay") >= threshold, F.col("n_flights"))), F.lit(0)).alias("n_late"),
+        F.percentile("arr_delay", 0.5, F.col("n_flights")).alias("median_arr_delay"),
+        F.count("a").alias("n_routes"),
+    ).drop(*level[len(keys):])
 
 
 # ---------------------------------------------------------------------------

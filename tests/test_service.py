@@ -59,3 +59,13 @@ def test_summary_levels(raw):
     assert levels[2001, None, "X", None] == (2, 0, 1, 20.0, 1)
     assert levels[2002, 1, None, "CCC"] == (1, 1, 0, None, 1)
     assert (None, 1, None, None) not in levels
+
+
+def test_summary_levels_sum_counts_not_flights(raw):
+    """Only flights counted by delay, and routes listed once, are repeated for every level."""
+    flights = type_flights(raw)
+    summary = service.flight_summary_levels(flights.unionAll(flights))
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.rindex("Expand")
+    total = summary.where("coalesce(year, month) IS NULL AND carrier IS NULL AND iata IS NULL").first()
+    assert tuple(total)[4:] == (20, 8, 2, 0.0, 3)
