@@ -7,12 +7,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions import civil_date, parse_int, percent, route_ends
+from contrail.functions import civil_date, clean_text, parse_int, percent, route_ends
 from contrail.operators.keys import WEATHER_CODE
 from contrail.operators.penalty import LATE_MINUTES
 from contrail.operators.routes import ROUTE_FLIGHTS_MONTHLY_SQL
 from contrail.session import materialize
-from contrail.sources.flights import RAW_COLUMNS, SQL_INT, TYPED_FLIGHTS_CTE, typed_columns
+from contrail.sources.flights import RAW_COLUMNS, SQL_INT, TYPED_FLIGHTS_CTE
 
 # An airport's day is disrupted from so many cancelled flights and such a percentage on.
 DISRUPTED_FLIGHTS, DISRUPTED_PCT = 2, 20
@@ -21,16 +21,18 @@ CONNECTION_MINUTES, CHANGE_MINUTES = (30, 180), 30
 DAY_MINUTES = 1440
 
 
-def _delivered_once(raw: DataFrame, *columns: Column | str) -> DataFrame:
-    """The given columns of typed flights with ``flight_date``, each raw row counting once.
+def _delivered_once(raw: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
+    """The given fields of flights with a real ``flight_date``, each raw row counting once.
 
-    Repeated rows meet by a checksum of the whole row, so only the columns a report
-    needs are shuffled.
+    Repeated rows meet by a checksum of the whole row, so only the fields a report
+    needs are shuffled.  They are parsed after that and written, as one step that did
+    it all would be too long for Java to compile.
     """
-    whole_row = F.md5(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})).alias("row")
-    typed = raw.select(*typed_columns(), whole_row)
-    typed = typed.withColumn("flight_date", civil_date("year", "month", "day_of_month"))
-    return typed.where(F.col("flight_date").isNotNull()).select("flight_date", *columns, "row").distinct().drop("row")
+    whole_row = F.md5(F.to_json(F.array(*RAW_COLUMNS))).alias("row")
+    once = raw.select("year", "month", "day_of_month", *texts, *numbers, whole_row).distinct()
+    date = civil_date(parse_int("year"), parse_int("month"), parse_int("day_of_month")).alias("flight_date")
+    fields = [*[clean_text(name).alias(name) for name in texts], *[parse_int(name).alias(name) for name in numbers]]
+    return materialize(once.select(date, *fields), "delivered-once").where("flight_date IS NOT NULL")
 
 
 def airport_disruptions(raw: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def airport_disruptions(raw: DataFrame) -> DataFrame:
     A flight counts at both its airports.  Flights are first counted per airport
     and day, so the runs are found in a table that grows with the calendar only.
     """
-    flights = _delivered_once(raw, "origin", "dest", "cancelled", "cancellation_code").where(F.col("cancelled").isin(0, 1))
+    flights = _delivered_once(raw, ["origin", "dest", "cancellation_code"], ["cancelled"]).where(F.col("cancelled").isin(0, 1))
     cancelled = F.col("cancelled") == 1
     weather = cancelled & F.coalesce(F.col("cancellation_code") == WEATHER_CODE, F.lit(False))
     ends = F.explode(F.array_distinct(F.array_compact(F.array("origin", "dest"))))
@@ -57,8 +59,8 @@ def airport_disruptions(raw: DataFrame) -> DataFrame:
 
 
 def _minute_of_day(clock: str) -> Column:
-    """Minutes after midnight of a time ``hmm`` or ``hhmm``; 2400 ends the day."""
-    time = parse_int(clock)
+    """Minutes after midnight of an integer time ``hmm`` or ``hhmm``; 2400 ends the day."""
+    time = F.col(clock)
     return F.when(time.between(0, 2400) & (time % 100 < 60), F.floor(time / 100) * 60 + time % 100)
 
 
@@ -72,12 +74,13 @@ def missed_connections(raw: DataFrame) -> DataFrame:
     shortest, longest = CONNECTION_MINUTES
     span = longest - shortest
     leaves, arrives = _minute_of_day("sched_dep_time"), _minute_of_day("sched_arr_time")
-    overnight = F.when(parse_int("sched_arr_time") < parse_int("sched_dep_time"), DAY_MINUTES).otherwise(0)
+    overnight = F.when(F.col("sched_arr_time") < F.col("sched_dep_time"), DAY_MINUTES).otherwise(0)
     gone = F.coalesce(F.col("cancelled") == 1, F.lit(False))
-    legs = _delivered_once(
-        raw, "origin", "dest", "arr_delay", "dep_delay", gone.alias("gone"), leaves.alias("leaves"), (arrives + overnight).alias("arrives"),
+    numbers = ["arr_delay", "dep_delay", "cancelled", "sched_dep_time", "sched_arr_time"]
+    legs = _delivered_once(raw, ["origin", "dest"], numbers).select(
+        "flight_date", "origin", "dest", "arr_delay", "dep_delay", gone.alias("gone"), leaves.alias("leaves"), (arrives + overnight).alias("arrives"),
     ).where("origin IS NOT NULL AND dest IS NOT NULL AND leaves IS NOT NULL AND arrives IS NOT NULL")
-    legs = materialize(legs.where("gone OR (arr_delay IS NOT NULL AND dep_delay IS NOT NULL)"), "legs")
+    legs = legs.where("gone OR (arr_delay IS NOT NULL AND dep_delay IS NOT NULL)")
     midnight = F.unix_date("flight_date").cast("long") * DAY_MINUTES
     inbound = legs.select(
         F.col("dest").alias("iata"), F.col("origin").alias("came_from"), (midnight + F.col("arrives")).alias("arrival"),

@@ -69,3 +69,13 @@ def test_summary_levels_sum_counts_not_flights(raw):
     assert plan.rindex("Aggregate") > plan.rindex("Expand")
     total = summary.where("coalesce(year, month) IS NULL AND carrier IS NULL AND iata IS NULL").first()
     assert tuple(total)[4:] == (20, 8, 2, 0.0, 3)
+
+
+def test_repeated_rows_meet_before_fields_are_parsed(raw, monkeypatch):
+    """Reading, parsing and comparing rows in one step is too long for Java to compile."""
+    written, write = [], service.materialize
+    monkeypatch.setattr(service, "materialize", lambda rows, name: written.append(rows) or write(rows, name))
+    assert service.missed_connections(raw.unionAll(raw)).first()["n_connections"] == 4
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan
+    assert "RLIKE" not in plan.split("\n+- ", 1)[1]
