@@ -106,3 +106,11 @@ def test_lines_are_parsed_by_position(spark):
     assert (short.origin, short.dest, short.distance) == ("AAA", "BBB", None)
     assert (long.distance, long.cancellation_code, long.late_aircraft_delay) == (7, "7", 7)
     assert (bare.day_of_month, bare.day_of_week, bare.origin) == (31, None, None)
+
+
+def test_whole_rows_are_parsed_by_compiled_code(spark, tmp_path, capsys):
+    """Java leaves methods of more than 8000 bytes uncompiled."""
+    spark.createDataFrame([("1",) * 30], ", ".join(f"{name} string" for name in flights.RAW_COLUMNS)).write.parquet(f"{tmp_path}/raw")
+    flights.load_flights(flights.read_flight_table(spark, f"{tmp_path}/raw")).explain("codegen")
+    sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    assert sizes and max(sizes) < 8000
