aircraft_knock_on_delays: parse fields once and use a short checksum

Symptom: reading the flights took far more CPU than parsing and comparing them needs.
Evidence: over 3.0 million flights the first step took 99 of 111 CPU seconds; a filter parsed every field a second time, so its method was 9,228 bytes long, and Java compiles none above 8,000.
Fix: rows that lack a value are dropped after the exchange, where they are already parsed, and a 64-bit checksum takes the place of JSON text and MD5.
Effect: at 1 GB of input CPU 1521 -> 642 s, shuffle 1.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 110 -> 31 s, peak JVM execution memory of a task 336 -> 504 MB; at 6 GB of input CPU 7162 -> 2539 s, shuffle 11.20 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.30 GB, longest task 130 -> 39 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1245 -> 614 s, shuffle 1.86 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 87 -> 30 s, peak JVM execution memory of a task 336 -> 504 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import civil_date, parse_int, percent, route_ends, week_start
 from contrail.operators.penalty import LATE_MINUTES
-from contrail.sources.flights import RAW_COLUMNS, SQL_INT, TYPED_FLIGHTS_CTE, typed_columns
+from contrail.sources.flights import SQL_INT, TYPED_FLIGHTS_CTE, row_checksum, typed_columns
 
 # Causes of delay; ``<cause>_delay`` holds the minutes.
 CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
@@ -96,14 +96,15 @@ def aircraft_knock_on_delays(raw: DataFrame, threshold: int = LATE_MINUTES) -> D
     An aircraft's inbound flight is its last one scheduled before on the same day;
     it counts where it ends at the airport the next one leaves from.  Rows that
     were delivered twice count once: they meet in the partition of their aircraft
-    and day, where a checksum of the whole raw row tells them apart.
+    and day, where a checksum of the whole raw row tells them apart.  Rows that lack
+    a value are dropped there too: a filter before it would parse every field again,
+    in a step too long for Java to compile.
     """
-    whole_row = F.md5(F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"}))
-    legs = raw.select(*typed_columns(), whole_row.alias("row")).select(
+    legs = raw.select(*typed_columns(), row_checksum().alias("row")).select(
         "tail_number", civil_date("year", "month", "day_of_month").alias("flight_date"), "year", "origin", "dest",
         "arr_delay", "dep_delay", parse_int("sched_dep_time").alias("scheduled"), "row",
-    ).dropna().where(F.col("tail_number") != UNKNOWN_AIRCRAFT)
-    legs = legs.repartition("tail_number", "flight_date").dropDuplicates(["tail_number", "flight_date", "row"])
+    ).where(F.col("tail_number") != UNKNOWN_AIRCRAFT)
+    legs = legs.repartition("tail_number", "flight_date").dropDuplicates(["tail_number", "flight_date", "row"]).dropna()
     earlier = Window.partitionBy("tail_number", "flight_date").orderBy("scheduled").rangeBetween(
         Window.unboundedPreceding, -1
     )

@@ -83,6 +83,14 @@ def typed_columns(prefix: str = "") -> list[Column]:
     return [parse_field(n, F.col(prefix + n)).alias(n) for n in FIELD_NAMES]
 
 
+def row_checksum() -> Column:
+    """A 64-bit checksum of the whole raw record, by which repeated rows are told from others.
+
+    Nulls leave a checksum as it was, so a constant after each field marks the field's place.
+    """
+    return F.xxhash64(*[part for name in RAW_COLUMNS for part in (F.col(name), F.lit(0))])
+
+
 def type_flights(raw: DataFrame) -> DataFrame:
     """Cast every raw field once and add ``flight_date`` (null when not a real day).
 

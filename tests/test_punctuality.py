@@ -30,6 +30,21 @@ def test_knock_on_delays_count_a_repeated_row_once(raw):
     assert found == {(2004, "BBB", 1, 1, 1, 100.0), (2004, "CCC", 1, 0, 0, None)}
 
 
+def test_knock_on_delays_parse_fields_once(raw):
+    """A filter on parsed fields before the exchange would parse them all a second time."""
+    plan = punctuality.aircraft_knock_on_delays(raw)._jdf.queryExecution().optimizedPlan().toString()
+    before = plan[plan.index("RepartitionByExpression"):]
+    assert "RLIKE" in before
+    assert not any("RLIKE" in line for line in before.splitlines() if "Filter" in line)
+
+
+def test_knock_on_delays_tell_rows_apart_by_the_place_of_a_missing_value(raw):
+    out = raw.where("sched_dep_time = '1000'").selectExpr(*[{"taxi_in": "'7' AS taxi_in"}.get(c, c) for c in RAW_COLUMNS])
+    moved = out.selectExpr(*[{"taxi_in": "taxi_out AS taxi_in", "taxi_out": "taxi_in AS taxi_out"}.get(c, c) for c in RAW_COLUMNS])
+    found = {tuple(row)[:3] for row in punctuality.aircraft_knock_on_delays(raw.unionAll(out).unionAll(moved).unionAll(moved)).collect()}
+    assert found == {(2004, "BBB", 3), (2004, "CCC", 1)}
+
+
 def test_delay_causes(raw):
     (week,) = punctuality.delay_causes_weekly(type_flights(raw)).collect()
     assert (str(week.week_start), week.n_delayed, week.weather_mins, week.nas_mins) == ("2004-03-01", 3, 30, 30)
