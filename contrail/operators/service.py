@@ -12,7 +12,7 @@ from contrail.operators.keys import WEATHER_CODE
 from contrail.operators.penalty import LATE_MINUTES
 from contrail.operators.routes import ROUTE_FLIGHTS_MONTHLY_SQL
 from contrail.session import materialize
-from contrail.sources.flights import RAW_COLUMNS, SQL_INT, TYPED_FLIGHTS_CTE
+from contrail.sources.flights import SQL_INT, TYPED_FLIGHTS_CTE, row_checksum
 
 # An airport's day is disrupted from so many cancelled flights and such a percentage on.
 DISRUPTED_FLIGHTS, DISRUPTED_PCT = 2, 20
@@ -28,8 +28,7 @@ def _delivered_once(raw: DataFrame, texts: list[str], numbers: list[str]) -> Dat
     needs are shuffled.  They are parsed after that and written, as one step that did
     it all would be too long for Java to compile.
     """
-    whole_row = F.md5(F.to_json(F.array(*RAW_COLUMNS))).alias("row")
-    once = raw.select("year", "month", "day_of_month", *texts, *numbers, whole_row).distinct()
+    once = raw.select("year", "month", "day_of_month", *texts, *numbers, row_checksum().alias("row")).distinct()
     date = civil_date(parse_int("year"), parse_int("month"), parse_int("day_of_month")).alias("flight_date")
     fields = [*[clean_text(name).alias(name) for name in texts], *[parse_int(name).alias(name) for name in numbers]]
     return materialize(once.select(date, *fields), "delivered-once").where("flight_date IS NOT NULL")

@@ -79,3 +79,19 @@ def test_repeated_rows_meet_before_fields_are_parsed(raw, monkeypatch):
     plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan
     assert "RLIKE" not in plan.split("\n+- ", 1)[1]
+
+
+def test_rows_differ_by_the_place_of_a_missing_value(raw):
+    """A value moved from one field to the next makes another record; one delivered twice does not."""
+    moved = raw.where("dest = 'DDD'").selectExpr(*[{"taxi_in": "'7' AS taxi_in"}.get(c, c) for c in RAW_COLUMNS])
+    again = moved.selectExpr(*[{"taxi_in": "taxi_out AS taxi_in", "taxi_out": "taxi_in AS taxi_out"}.get(c, c) for c in RAW_COLUMNS])
+    found = service.missed_connections(raw.unionAll(moved).unionAll(again).unionAll(again)).first()
+    assert tuple(found)[2:4] == (8, 6)
+
+
+def test_repeated_rows_travel_with_a_short_checksum(raw, monkeypatch):
+    written, write = [], service.materialize
+    monkeypatch.setattr(service, "materialize", lambda rows, name: written.append(rows) or write(rows, name))
+    service.missed_connections(raw)
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan and "md5" not in plan
